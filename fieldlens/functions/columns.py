@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 # White space stripped around text cells: the ASCII controls, the separators
 # 0x1C-0x1F, NEL and every Unicode space separator (no-break space included).
 WHITESPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\p{Z}]"
-_EDGE_SPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a literal set, for the regex-free ``btrim``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -31,9 +36,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(c: Column | str) -> Column:
+    """Remove surrounding white space (Unicode included); null stays null."""
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+
+
 def clean_text(c: Column | str) -> Column:
     """Null becomes ``""``; surrounding white space (Unicode included) is removed."""
-    return F.regexp_replace(F.coalesce(_col(c), F.lit("")), _EDGE_SPACE, "")
+    return strip_space(F.coalesce(_col(c), F.lit("")))
 
 
 def label_blank(c: Column | str, label: str) -> Column:
@@ -48,7 +58,7 @@ def unarmour(c: Column | str) -> Column:
     Spreadsheet-safe CSV exports wrap cells this way; other cells pass through.
     """
     c = _col(c)
-    trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
+    trimmed = strip_space(c)
     return F.when(trimmed.rlike(r'^="(?s:.*)"$'), F.regexp_extract(trimmed, r'^="((?s:.*))"$', 1)).otherwise(c)
 
 
@@ -58,7 +68,7 @@ def to_number(c: Column | str) -> Column:
     Thousands separators, ``NaN``, ``n/a``, blanks and nulls all give 0, like a
     coercing numeric parse of the export.
     """
-    t = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    t = strip_space(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(NUMBER_TYPE)).otherwise(F.lit(0).cast(NUMBER_TYPE))
 
 

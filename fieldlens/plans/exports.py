@@ -18,6 +18,19 @@ from fieldlens.sources import ingest
 from fieldlens.sources.tables import read_export
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than there are cores.
+
+    An export written as one Parquet row group is read by a single task; a
+    round-robin repartition lets the text cleaning run on every core. A large
+    export already has far more splits than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Exports:
     """The cleaned tables of the raw exports under ``root``.
 
@@ -32,7 +45,7 @@ class Exports:
         self.persist_shared = persist_shared
 
     def raw(self, kind: str, columns: list[str] | None = None) -> DataFrame:
-        return read_export(self.spark, self.root, kind, columns)
+        return spread_scan(read_export(self.spark, self.root, kind, columns))
 
     @cached_property
     def order_lines(self) -> DataFrame:
