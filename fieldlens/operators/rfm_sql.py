@@ -118,3 +118,6 @@ SELECT CAST(row_number() OVER (ORDER BY net DESC, product) AS INTEGER) AS rank,
          count(DISTINCT shop) AS outlets, count(DISTINCT distributor) AS distributors
   FROM sk GROUP BY 1)
 ORDER BY net DESC, product LIMIT 40""")
+
+# The streamed churn table's final result equals the batch one.
+STREAM_OUTLET_RFM_SQL = OUTLET_RFM_SQL

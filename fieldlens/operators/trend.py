@@ -12,21 +12,25 @@ from fieldlens.sources.ingest import DEFAULT_PERIODS
 TREND_METRICS = ("tc", "pc", "conversion", "net", "visits_per_day", "sales_per_day")
 
 
-def monthly_trend(visits: DataFrame, productivity: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
-    """Per reporting month, empty months as zeros: calls, conversion, value and field days."""
-    spark = visits.sparkSession
-    v = visits.groupBy("period").agg(
+def visit_totals(visits: DataFrame) -> DataFrame:
+    """Per period: calls, productive calls and value (additive, so partial sums can be combined)."""
+    return visits.groupBy("period").agg(
         F.count(F.lit(1)).alias("tc"),
         F.count_if("productive").alias("pc"),
         F.sum("net").alias("net"),
     )
+
+
+def trend_from_totals(totals: DataFrame, productivity: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
+    """The monthly trend from per-period call totals and the productivity rows."""
+    spark = productivity.sparkSession
     p = productivity.groupBy("period").agg(
         F.count_if(F.col("present_days") > 0).alias("users"),
         F.sum("present_days").alias("present_days"),
     )
     out = (
         spine(spark, list(periods), "period date")
-        .join(v, "period", "left")
+        .join(totals, "period", "left")
         .join(p, "period", "left")
         .select(
             "period",
@@ -50,6 +54,11 @@ def monthly_trend(visits: DataFrame, productivity: DataFrame, periods=DEFAULT_PE
     )
 
 
+def monthly_trend(visits: DataFrame, productivity: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
+    """Per reporting month, empty months as zeros: calls, conversion, value and field days."""
+    return trend_from_totals(visit_totals(visits), productivity, periods)
+
+
 def headcount_arc(productivity: DataFrame) -> DataFrame:
     """Per month of the productivity report: roster rows, active rows, reported calls."""
     g = productivity.groupBy("period").agg(

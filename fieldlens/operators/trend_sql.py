@@ -99,3 +99,6 @@ SELECT users_total, users_active, users_field, outlets, beats, beats_active, tc,
 FROM k""",
 )
 
+
+# The streamed trend's final result equals the batch trend.
+STREAM_MONTHLY_TREND_SQL = MONTHLY_TREND_SQL

@@ -13,3 +13,7 @@ SELECT order_no, count(DISTINCT src_file) AS files,
        count(DISTINCT src_file) = (SELECT count(DISTINCT src_file) FROM ol) AS in_all_files,
        count(*) AS rows
 FROM ol WHERE order_no IS NOT NULL GROUP BY order_no HAVING count(DISTINCT src_file) > 1""")
+
+# A stream's final result equals the batch report over the whole table.
+STREAM_VISITS_SQL = BUILD_VISITS_SQL
+STREAM_EXPORT_OVERLAP_SQL = EXPORT_OVERLAP_SQL

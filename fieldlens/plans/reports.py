@@ -25,6 +25,11 @@ from fieldlens.operators import (
 )
 from fieldlens.operators.visits import export_overlap as _export_overlap
 from fieldlens.plans.exports import Exports
+from fieldlens.sources.tables import export_path
+from fieldlens.streaming import overlap as soverlap
+from fieldlens.streaming import rfm as srfm
+from fieldlens.streaming import visits as svisits
+from fieldlens.streaming.common import new_run_dir
 
 
 def _e(spark: SparkSession, root: str) -> Exports:
@@ -370,3 +375,38 @@ def approx_zone_month_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distributor_reach(spark: SparkSession, root: str) -> DataFrame:
     return reach.approx_distributor_reach(_e(spark, root).sku_lines)
+
+
+# Streaming ------------------------------------------------------------------
+#
+# Each run streams the export files of ``root`` (all available now) through a
+# fresh checkpoint under the shared work folder, then reads the current result.
+
+def _stream_schema(spark: SparkSession, root: str, kind: str):
+    return spark.read.parquet(export_path(root, kind)).schema
+
+
+def stream_visits(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_visits")
+    svisits.run_visits_stream(spark, root, out, "order_lines.parquet", schema=_stream_schema(spark, root, "order_lines"))
+    return svisits.current_visits(spark, out)
+
+
+def stream_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_monthly_trend")
+    svisits.run_visits_stream(spark, root, out, "order_lines.parquet", schema=_stream_schema(spark, root, "order_lines"))
+    e = _e(spark, root)
+    return svisits.current_trend(spark, out, e.scoped_productivity, e.periods)
+
+
+def stream_export_overlap(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_export_overlap")
+    soverlap.run_overlap_stream(spark, root, out, "order_lines.parquet", schema=_stream_schema(spark, root, "order_lines"))
+    return soverlap.current_overlap(spark, out)
+
+
+def stream_outlet_rfm(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_outlet_rfm")
+    schema = _stream_schema(spark, root, "sku_lines")
+    srfm.run_rfm_stream(spark, root, out, "sku_lines.parquet", schema=schema)
+    return srfm.current_outlet_rfm(spark, out, schema=schema)
