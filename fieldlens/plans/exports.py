@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,13 @@ class Exports:
         self.periods = tuple(periods)
         self.persist_shared = persist_shared
 
+    def has(self, kind: str) -> bool:
+        """Whether the export exists under ``root`` and holds at least one row."""
+        try:
+            return not read_export(self.spark, self.root, kind).isEmpty()
+        except AnalysisException:
+            return False
+
     def raw(self, kind: str, columns: list[str] | None = None) -> DataFrame:
         return spread_scan(read_export(self.spark, self.root, kind, columns))
 
@@ -92,11 +100,13 @@ class Exports:
 
     @cached_property
     def upc(self) -> DataFrame:
-        return ingest.clean_upc_report(self.raw("upc_report"))
+        u = ingest.clean_upc_report(self.raw("upc_report"))
+        return u.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_shared else u
 
     @cached_property
     def sku_lines(self) -> DataFrame:
-        return ingest.clean_sku_lines(self.raw("sku_lines"))
+        s = ingest.clean_sku_lines(self.raw("sku_lines"))
+        return s.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_shared else s
 
     @cached_property
     def channel_summary(self) -> DataFrame:
@@ -107,6 +117,6 @@ class Exports:
         return self.visits.select(F.coalesce(F.sum("net"), F.lit(0))).scalar()
 
     def unpersist(self) -> None:
-        for name in ("visits", "product_lines"):
-            if name in self.__dict__:
+        for name in ("visits", "product_lines", "sku_lines", "upc"):
+            if name in self.__dict__ and self.persist_shared:
                 self.__dict__[name].unpersist()

@@ -8,6 +8,7 @@ the caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.operators import (
     assortment,
@@ -24,7 +25,13 @@ from fieldlens.operators import (
     trend,
 )
 from fieldlens.operators.visits import export_overlap as _export_overlap
+from fieldlens.operators.filtering import filter_report as _filter
 from fieldlens.plans.exports import Exports
+from fieldlens.plans.refresh import ONE_ROW_REPORTS, core_reports, full_refresh, manifest_of
+from fieldlens.plans.refresh import enrich_reports as _enrich
+from fieldlens.sinks.csv_export import export_csv, read_csv_export
+from fieldlens.sinks.document import read_document, write_document
+from fieldlens.sources.discover import discover_exports as _discover
 from fieldlens.sources.tables import export_path
 from fieldlens.streaming import overlap as soverlap
 from fieldlens.streaming import rfm as srfm
@@ -410,3 +417,57 @@ def stream_outlet_rfm(spark: SparkSession, root: str) -> DataFrame:
     schema = _stream_schema(spark, root, "sku_lines")
     srfm.run_rfm_stream(spark, root, out, "sku_lines.parquet", schema=schema)
     return srfm.current_outlet_rfm(spark, out, schema=schema)
+
+
+# Whole refresh, enrichment, sinks ------------------------------------------
+
+def full_refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole refresh into a fresh folder; returns the manifest of reports written."""
+    return full_refresh(spark, root, new_run_dir(spark, "full_refresh"))
+
+
+def enrich_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The core result enriched by the optional exports: block, report, rows and whether it was added."""
+    e = Exports(spark, root, persist_shared=True)
+    base = core_reports(e)
+    enriched = _enrich(base, e)
+    m = manifest_of(enriched)
+    e.unpersist()
+    return m.withColumn("added", ~F.col("block").isin(*base.keys()))
+
+
+def publish_report_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write every block as one JSON document and read it back (one row, one string)."""
+    e = Exports(spark, root, persist_shared=True)
+    out = new_run_dir(spark, "publish")
+    write_document(spark, _enrich(core_reports(e), e), out, ONE_ROW_REPORTS)
+    e.unpersist()
+    return read_document(spark, out)
+
+
+def filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's call list: at-risk shops, highest former value first, capped at the page size."""
+    worklist = rfm.lapsed_worklist(rfm.outlet_rfm(_e(spark, root).sku_lines))
+    return _filter(worklist, equals={"segment": "At risk"}, sort=[("net_rounded", False), ("shop", True)], limit=500)
+
+
+def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the whole churned-shop list as CSV and read the written files back."""
+    worklist = rfm.lapsed_worklist(rfm.outlet_rfm(_e(spark, root).sku_lines))
+    churned = _filter(worklist, equals={"segment": "Churned"})
+    out = new_run_dir(spark, "export_csv")
+    export_csv(churned, out, order=[F.col("rank")])
+    return read_csv_export(spark, out, schema=churned.schema)
+
+
+def discover_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Export files per kind, from the file names recorded in the exports' lineage columns.
+
+    Kinds whose tables carry no lineage (the CSV rosters) show up as not found.
+    """
+    e = _e(spark, root)
+    names = None
+    for kind in ("order_lines", "outlets", "productivity", "beat_coverage", "upc_report", "sku_lines"):
+        n = e.raw(kind, ["src_file"]).select(F.col("src_file").alias("name")).distinct()
+        names = n if names is None else names.unionByName(n)
+    return _discover(names.distinct(), strict=False)
