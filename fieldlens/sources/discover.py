@@ -93,8 +93,9 @@ def classify_exports(header_cells: DataFrame, markers=CLASSIFY_MARKERS) -> DataF
     Cells are compared after trimming; the first marker found in priority
     order decides, and files with none get a null kind (skipped by readers).
     """
-    top = header_cells.filter(F.col("row") <= 2)
-    per_file = top.groupBy("file").agg(F.collect_set(F.trim(F.col("cell").cast("string"))).alias("_cells"))
+    # Only cells of the first two rows are gathered, so each set stays small.
+    top_cell = F.when(F.col("row") <= 2, F.trim(F.col("cell").cast("string")))
+    per_file = header_cells.groupBy("file").agg(F.collect_set(top_cell).alias("_cells"))
     kind = F.lit(None).cast("string")
     for cell, label in reversed(markers):
         kind = F.when(F.array_contains("_cells", cell), F.lit(label)).otherwise(kind)
