@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the assortment and manager reports over the UPC pivot."""
+"""Check SQL (DuckDB) for the assortment and manager reports over the UPC pivot."""
 
 from fieldlens.operators.category_sql import PRODUCT_CATEGORY_CTE
 from fieldlens.operators.people_sql import REP_SCORECARD_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the category and product reports."""
+"""Check SQL (DuckDB) for the category and product reports."""
 
 from fieldlens.operators.coverage_sql import ACTIVITY_CTE, TYPE_COVERAGE_CTE
 from fieldlens.sources.ingest_sql import (

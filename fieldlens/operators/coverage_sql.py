@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the outlet-coverage reports."""
+"""Check SQL (DuckDB) for the outlet-coverage reports."""
 
 from fieldlens.sources.ingest_sql import (
     BEAT_COVERAGE_CTE, ORDER_LINES_CTE, OUTLETS_CTE, SCOPED_CTE, VISITS_CTE, pct, with_ctes,

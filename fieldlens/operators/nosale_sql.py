@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the no-sale reports."""
+"""Check SQL (DuckDB) for the no-sale reports."""
 
 from fieldlens.sources.ingest_sql import ORDER_LINES_CTE, SCOPED_CTE, VISITS_CTE, label, pct, with_ctes
 

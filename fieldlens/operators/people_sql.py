@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the people reports and the rep scorecard."""
+"""Check SQL (DuckDB) for the people reports and the rep scorecard."""
 
 from fieldlens.sources.ingest_sql import (
     ORDER_LINES_CTE, PRODUCTIVITY_CTE, SCOPED_CTE, STAFF_CTE, VISITS_CTE, pct, ratio, with_ctes,

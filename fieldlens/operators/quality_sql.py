@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality and reconciliation reports."""
+"""Check SQL (DuckDB) for the data-quality and reconciliation reports."""
 
 from fieldlens.operators.coverage_sql import ZERO_SALE_BEATS_CTE
 from fieldlens.operators.nosale_sql import NO_SALES_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the outlet-churn and distributor reports."""
+"""Check SQL (DuckDB) for the outlet-churn and distributor reports."""
 
 from fieldlens.sources.ingest_sql import ORDER_LINES_CTE, SCOPED_CTE, SKU_CTE, VISITS_CTE, pct, ratio, with_ctes
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the headline and trend reports."""
+"""Check SQL (DuckDB) for the headline and trend reports."""
 
 from fieldlens.sources.ingest_sql import (
     BEATS_CTE, ORDER_LINES_CTE, OUTLETS_CTE, PRODUCTIVITY_CTE, SCOPED_CTE, STAFF_CTE, VISITS_CTE,

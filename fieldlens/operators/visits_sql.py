@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the visit and product-line grains and the export overlap."""
+"""Check SQL (DuckDB) for the visit and product-line grains and the export overlap."""
 
 from fieldlens.sources.ingest_sql import ORDER_LINES_CTE, PRODUCT_LINES_CTE, SCOPED_CTE, VISITS_CTE, with_ctes
 

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the cleaned tables.
+"""Check SQL (DuckDB dialect) for the cleaned tables.
 
 These are independent statements of what the cleaners compute, written as
 common table expressions over the raw export tables registered as views under
-their kind names. Report reference SQL is composed from them; the tests run
+their kind names. Report check SQL is composed from them; the tests run
 both sides and compare.
 """
 

@@ -1,4 +1,4 @@
-"""Compare a Spark report with reference SQL run by DuckDB over the same Parquet exports."""
+"""Compare a Spark report with check SQL run by DuckDB over the same Parquet exports."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report against its reference SQL, run by DuckDB over the same exports."""
+"""Every report against its check SQL, run by DuckDB over the same exports."""
 
 import pytest
 
@@ -89,7 +89,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,report,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, dataset, name, report, sql):
+def test_report_matches_check_sql(spark, dataset, name, report, sql):
     root = data_dir(dataset)
     problems = compare(report(spark, root), sql, root)
     assert not problems, f"{name} on {dataset}: {problems}"
