@@ -14,19 +14,23 @@ from fieldlens.functions.columns import MONEY_TYPE, label_blank
 from fieldlens.sources.ingest import file_order
 
 
+FIRST_LINE_ATTRIBUTES = ("period", "zone", "region", "outlet_type", "rep", "rep_level", "reason_category", "reason")
+
+
 def build_visits(lines: DataFrame) -> DataFrame:
     """One row per non-null order number of the (in-scope, cleaned) order lines.
 
     ``min_by`` over the file order is a partial aggregate, so a visit's lines
-    are combined on the map side before the shuffle on order number.
+    are combined on the map side before the shuffle on order number. Each
+    attribute has its own ``min_by``, so a report that uses only some of them
+    lets Catalyst drop the others from the aggregate, the shuffle and the scan.
     """
     o = file_order()
-    first = F.struct("period", "zone", "region", "outlet_type", "rep", "rep_level", "reason_category", "reason")
     agg = (
         lines.filter(F.col("order_no").isNotNull())
         .groupBy("order_no")
         .agg(
-            F.min_by(first, o).alias("f"),
+            *[F.min_by(c, o).alias(c) for c in FIRST_LINE_ATTRIBUTES],
             F.min_by("outlet_id", F.when(F.col("outlet_id").isNotNull(), o)).alias("outlet_id"),
             F.min_by("order_date", F.when(F.col("order_date").isNotNull(), o)).alias("visit_date"),
             F.sum("net").cast(MONEY_TYPE).alias("net"),
@@ -34,20 +38,8 @@ def build_visits(lines: DataFrame) -> DataFrame:
         )
     )
     return agg.select(
-        "order_no",
-        F.col("f.period").alias("period"),
-        "visit_date",
-        F.col("f.zone").alias("zone"),
-        F.col("f.region").alias("region"),
-        "outlet_id",
-        F.col("f.outlet_type").alias("outlet_type"),
-        F.col("f.rep").alias("rep"),
-        F.col("f.rep_level").alias("rep_level"),
-        "net",
-        "lines",
-        (F.col("net") > 0).alias("productive"),
-        F.col("f.reason_category").alias("reason_category"),
-        F.col("f.reason").alias("reason"),
+        "order_no", "period", "visit_date", "zone", "region", "outlet_id", "outlet_type", "rep", "rep_level",
+        "net", "lines", (F.col("net") > 0).alias("productive"), "reason_category", "reason",
     )
 
 

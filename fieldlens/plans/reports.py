@@ -7,6 +7,8 @@ the caller acts on the result.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from fieldlens.operators import (
 from fieldlens.operators.visits import export_overlap as _export_overlap
 from fieldlens.operators.filtering import filter_report as _filter
 from fieldlens.plans.exports import Exports
-from fieldlens.plans.refresh import ONE_ROW_REPORTS, core_reports, full_refresh, manifest_of
+from fieldlens.plans.refresh import ONE_ROW_REPORTS, core_reports, full_refresh, manifest_of, materialise
 from fieldlens.plans.refresh import enrich_reports as _enrich
 from fieldlens.sinks.csv_export import export_csv, read_csv_export
 from fieldlens.sinks.document import read_document, write_document
@@ -428,20 +430,18 @@ def full_refresh_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_reports(spark: SparkSession, root: str) -> DataFrame:
     """The core result enriched by the optional exports: block, report, rows and whether it was added."""
-    e = Exports(spark, root, persist_shared=True)
+    e = materialise(Exports(spark, root), new_run_dir(spark, "enrich"))
     base = core_reports(e)
     enriched = _enrich(base, e)
-    m = manifest_of(enriched)
-    e.unpersist()
-    return m.withColumn("added", ~F.col("block").isin(*base.keys()))
+    return manifest_of(enriched).withColumn("added", ~F.col("block").isin(*base.keys()))
 
 
 def publish_report_json(spark: SparkSession, root: str) -> DataFrame:
     """Write every block as one JSON document and read it back (one row, one string)."""
-    e = Exports(spark, root, persist_shared=True)
-    out = new_run_dir(spark, "publish")
+    run = new_run_dir(spark, "publish")
+    e = materialise(Exports(spark, root), run)
+    out = posixpath.join(run, "document")
     write_document(spark, _enrich(core_reports(e), e), out, ONE_ROW_REPORTS)
-    e.unpersist()
     return read_document(spark, out)
 
 
