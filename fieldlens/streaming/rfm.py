@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from fieldlens.operators.rfm import score_shops, shop_activity
-from fieldlens.sources.ingest import file_order
+from fieldlens.sources.ingest import clean_sku_lines, file_order
 from fieldlens.sources.tables import RAW_COLUMNS
 from fieldlens.streaming.common import ChangeLog, checkpoint_path, file_stream, prefer_rocksdb_state, run_to_end
 from fieldlens.functions.columns import clean_text
@@ -71,8 +71,6 @@ def start_rfm_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    from fieldlens.sources.ingest import clean_sku_lines
-
     prefer_rocksdb_state(spark)
     schema = schema or raw_sku_line_schema()
     lines_log, shops_log = _logs(spark, out_dir, schema)
