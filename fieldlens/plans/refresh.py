@@ -32,12 +32,12 @@ def materialise(e: Exports, run_dir: str) -> Exports:
     spark = e.spark
     for name in ("visits", "product_lines"):
         path = posixpath.join(run_dir, "grains", name)
-        getattr(e, name).write.mode("overwrite").partitionBy("period").parquet(path)
+        getattr(e, name).write.mode("errorifexists").partitionBy("period").parquet(path)
         e.__dict__[name] = spark.read.parquet(path)
     for name, has in (("sku_lines", e.has("sku_lines")), ("upc", e.has("upc_report"))):
         if has:
             path = posixpath.join(run_dir, "grains", name)
-            getattr(e, name).write.mode("overwrite").parquet(path)
+            getattr(e, name).write.mode("errorifexists").parquet(path)
             e.__dict__[name] = spark.read.parquet(path)
     return e
 

@@ -40,17 +40,17 @@ def export_csv(
     spark = report.sparkSession
     rows = report.count()
     header = (BOM if bom else "") + _header_line(report.columns)
-    spark.createDataFrame([(header.rstrip("\n"),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(header.rstrip("\n"),)], "value string").coalesce(1).write.mode("errorifexists").text(
         posixpath.join(out_dir, "_header.csv")
     )
     ordered = report.orderBy(*order) if order else report
     opts = {"header": "false", "quote": '"', "escape": '"', "quoteAll": "false", "emptyValue": "", "nullValue": ""}
-    ordered.write.mode("overwrite").options(**opts).csv(posixpath.join(out_dir, "parts"))
+    ordered.write.mode("errorifexists").options(**opts).csv(posixpath.join(out_dir, "parts"))
     if merge_limit is not None and rows <= merge_limit:
         # Checked to be small: one task writes the whole file, header included.
         single = ordered.coalesce(1)
         renamed = single.select([F.col(c).alias((BOM if bom and i == 0 else "") + c) for i, c in enumerate(report.columns)])
-        renamed.write.mode("overwrite").options(**{**opts, "header": "true"}).csv(posixpath.join(out_dir, "report.csv"))
+        renamed.write.mode("errorifexists").options(**{**opts, "header": "true"}).csv(posixpath.join(out_dir, "report.csv"))
     return rows
 
 

@@ -81,7 +81,7 @@ def write_document(
             how[(b, n)] = ARRAY
         else:
             path = posixpath.join(out_dir, b, n)
-            df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+            df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
             values[(b, n)] = json.dumps({"path": path, "rows": rows}, separators=(",", ":"))
             how[(b, n)] = SEPARATE
     if small:
@@ -98,7 +98,7 @@ def write_document(
             fields.append(f"{json.dumps(n)}:{v}")
         parts.append(f"{json.dumps(b)}:{{{','.join(fields)}}}")
     document = "{" + ",".join(parts) + "}"
-    spark.createDataFrame([(document,)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(document,)], "value string").coalesce(1).write.mode("errorifexists").text(
         posixpath.join(out_dir, "document.json")
     )
     manifest = [(b, n, how[(b, n)], counts[(b, n)]) for b, n, _ in flat]

@@ -61,6 +61,7 @@ class ChangeLog:
         spark.createDataFrame([], schema).write.mode("ignore").parquet(posixpath.join(path, "batch_id=-1"))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows, replacing only that batch's own folder (written by this job)."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
 
     def batch(self, batch_id: int) -> DataFrame:
