@@ -55,3 +55,11 @@ def words_of(text: Column | str) -> Column:
     """The words of a text in order: everything between white space. Null and empty texts have none."""
     text = F.col(text) if isinstance(text, str) else text
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
+
+
+def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, else as it is, to be shuffled.
+
+    For narrow tables that are checkpointed or stored, so that counting them is cheap.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df

@@ -23,7 +23,7 @@ BUCKETS = 10_000
 MIN_SCORE = -0.05
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-TRUSTED_DOCUMENTS = 200_000
+TRUSTED_DOCUMENTS = 50_000
 SYMBOLS = r"[#*$%&|<>]"
 
 

@@ -6,12 +6,20 @@ as a flat table with digests instead of texts, so that runs can be compared.
 
 from __future__ import annotations
 
+import os
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm.common import read_table
+from fieldlens.llm.common import new_folder, read_table
+from fieldlens.llm.decontamination import find_leaks
 from fieldlens.llm.near_duplicates import near_duplicates
+from fieldlens.llm.packing import pack_documents
 from fieldlens.llm.quality_rules import quality_rules
+from fieldlens.llm.secrets import scan_secrets
+from fieldlens.llm.sharding import shard_by_bytes
+from fieldlens.llm.warc import read_warc, write_warc
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -31,3 +39,67 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the place and the similarity."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard, of eight that are nearly equal in bytes, and its place there."""
+    placed = shard_by_bytes(read_table(spark, root, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets: counts by known format, a digest of those, and all spans."""
+    found = scan_secrets(read_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s.kind != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(_span_list(known).cast("binary"), 256).alias("base_sha256"), _span_list(F.col("secrets")).alias("spans"),
+    )
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return posixpath.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every piece of every document in its training sequence of up to 2048 tokens."""
+    pieces = pack_documents(read_table(spark, root, "documents"), tokenizer_file())
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page after a round trip through WARC archives: size and digest of its payload, and what it repeats."""
+    folder = new_folder(spark, "warc")
+    write_warc(read_table(spark, root, "pages"), folder)
+    records = read_warc(spark, folder)
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.substring_index("digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
