@@ -24,7 +24,7 @@ END_ID = 1
 # A gap of at least this many tokens is filled with a cut from the next document before a sequence closes.
 LEAST_CUT = 16
 # Tasks whose leftovers are merged together: few enough to bound a merging task, enough to leave few gaps.
-MERGED_TASKS = 32
+MERGED_TASKS = 4
 
 PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, closed boolean"
 
