@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` mentions it.
+
+    Unlike a column of its own, it stays so when the optimizer moves a later filter in front.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def words_of(text: Column | str) -> Column:
     """The words of a text in order: everything between white space. Null and empty texts have none."""
     text = F.col(text) if isinstance(text, str) else text

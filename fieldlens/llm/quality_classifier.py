@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from fieldlens.llm.common import checkpointed, words_of
 
-WORD_FEATURES = 1 << 12
+WORD_FEATURES = 1 << 10
 FACTORS = 4
+STEPS = 30
 # Labelled documents to learn from; what is broadcast and trained on stays within this bound.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -65,8 +66,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     share = min(1.0, most / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    known = checkpointed(features(known).select("features", "label"))
-    machine = FMClassifier(factorSize=FACTORS, maxIter=120, stepSize=0.1, regParam=1e-5, initStd=0.01, seed=seed)
+    # Every step is a job over these few rows, so they are kept in few partitions.
+    known = checkpointed(features(known).select("features", "label")).coalesce(4)
+    machine = FMClassifier(factorSize=FACTORS, maxIter=STEPS, stepSize=0.3, regParam=1e-5, initStd=0.01, seed=seed)
     return machine.fit(known)
 
 

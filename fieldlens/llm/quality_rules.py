@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.llm.common import words_of
+from fieldlens.llm.common import let, words_of
 
 BUCKETS = 10_000
 # A mean log ratio; trusted documents lie around +0.015 and one in a hundred below zero, junk below -0.06.
@@ -24,6 +24,7 @@ MIN_SCORE = -0.05
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 TRUSTED_DOCUMENTS = 50_000
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -39,42 +40,40 @@ def _triples(words: Column) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def rule_counts(docs: DataFrame) -> DataFrame:
-    """Add the counts that the rules look at.
+def _repeated_words(triples: Column) -> Column:
+    """How many words lie in three-word windows that occur more than once."""
 
-    ``n_words``, ``word_chars`` (code points inside words), ``n_symbols``, ``n_dup_lines``
-    (lines with a word that repeat an earlier line) and ``n_repeat_words`` (words inside
-    three-word windows that the text holds more than once). A null or empty text has 0 of each.
-    Needs columns ``text`` and ``_words``; time is linear in the text but for a sort of the
-    windows of texts that repeat themselves.
+    def covered(ordered: Column) -> Column:
+        # Windows sorted by hash stand beside their equals.
+        twice = F.filter(
+            ordered,
+            lambda x, i: (x.h == F.get(ordered, i + 1).h)
+            | F.when(i > 0, x.h == F.get(ordered, i - 1).h).otherwise(F.lit(False)),
+        )
+        return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x.i, x.i + 1, x.i + 2)))))
+
+    # Most texts repeat no window and skip the sort.
+    ordered = F.sort_array(F.transform(triples, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(triples) > F.size(F.array_distinct(triples)), let(ordered, covered)).otherwise(0)
+
+
+def rule_counts(text: Column, words: Column) -> dict[str, Column]:
+    """The counts that the rules look at; a null or empty text has 0 of each.
+
+    ``n_words``, ``word_chars`` (code points inside words), ``n_symbols``, ``n_dup_lines`` (lines with
+    a word that repeat an earlier line) and ``n_repeat_words`` (words inside three-word windows that
+    the text holds more than once).
     """
-    text = F.coalesce("text", F.lit(""))
-    words = F.col("_words")
+    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    df = docs.withColumns({"_lines": lines, "_triples": _triples(words)})
-    df = df.withColumns(
-        {
-            "n_words": F.size(words).cast("long"),
-            "word_chars": F.length(F.concat_ws("", words)).cast("long"),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            # Windows sorted by hash stand beside their equals; texts without any skip the sort.
-            "_sorted": F.when(
-                F.size("_triples") > F.size(F.array_distinct("_triples")),
-                F.sort_array(F.transform("_triples", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
-            ),
-        }
-    )
-    twice = F.filter(
-        "_sorted",
-        lambda x, i: (x.h == F.get("_sorted", i + 1).h)
-        | F.when(i > 0, x.h == F.get("_sorted", i - 1).h).otherwise(F.lit(False)),
-    )
-    covered = F.flatten(F.transform(twice, lambda x: F.array(x.i, x.i + 1, x.i + 2)))
-    df = df.withColumn(
-        "n_repeat_words", F.when(F.col("_sorted").isNull(), 0).otherwise(F.size(F.array_distinct(covered))).cast("long")
-    )
-    return df.drop("_lines", "_triples", "_sorted")
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": let(_triples(words), _repeated_words),
+    }
+    return {name: c.cast("long") for name, c in counts.items()}
 
 
 def _ngrams(words: Column, buckets: int) -> Column:
@@ -123,12 +122,17 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     """
     ratios = log_ratios(docs, trusted, buckets)
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
-    counted = rule_counts(docs.withColumn("_words", words_of("text")))
-    total = F.aggregate(_ngrams(F.col("_words"), buckets), F.lit(0.0), lambda s, b: s + F.get(table, b))
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return (
-        counted.withColumn("score", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words") - 1)).otherwise(0.0))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
-        .drop("_words")
-    )
+
+    def judged(words: Column) -> Column:
+        total = F.aggregate(_ngrams(words, buckets), F.lit(0.0), lambda s, b: s + F.get(table, b))
+        score = F.when(F.size(words) > 0, total / (2 * F.size(words) - 1)).otherwise(0.0)
+        counts = rule_counts(F.col("text"), words)
+        return let(F.struct(*(c.alias(name) for name, c in counts.items()), score.alias("score")), verdict)
+
+    def verdict(x: Column) -> Column:
+        failed = (x.n_words < MIN_WORDS) | (x.n_repeat_words > MAX_REPEATED * x.n_words)
+        fields = [x[name].alias(name) for name in (*COUNTS, "score")]
+        return F.struct(*fields, failed.alias("base_failed"), (~failed & (x.score >= min_score)).alias("kept"))
+
+    judgement = docs.select("*", let(words_of("text"), judged).alias("_judged"))
+    return judgement.select(*(F.col(f"`{c}`") for c in docs.columns), "_judged.*")

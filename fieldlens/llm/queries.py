@@ -16,9 +16,11 @@ from fieldlens.llm.common import new_folder, read_table
 from fieldlens.llm.decontamination import find_leaks
 from fieldlens.llm.near_duplicates import near_duplicates
 from fieldlens.llm.packing import pack_documents
+from fieldlens.llm.quality_classifier import score_quality, train_quality
 from fieldlens.llm.quality_rules import quality_rules
 from fieldlens.llm.secrets import scan_secrets
 from fieldlens.llm.sharding import shard_by_bytes
+from fieldlens.llm.surrogates import replace_personal_data
 from fieldlens.llm.warc import read_warc, write_warc
 
 
@@ -103,3 +105,24 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         page("refers_to").alias("refers_to"),
     )
+
+
+# A text counts as good from this probability on.
+GOOD_FROM = 0.3
+
+
+def learned_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's learned quality score; a fifth of the documents is held out from learning."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+    scored = score_quality(docs.select("doc_id", "text"), train_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with surrogates for its personal data.
+
+    The key comes from the session's ``spark.fieldlens.surrogateKey``; set a secret one to publish the texts.
+    """
+    key = spark.conf.get("spark.fieldlens.surrogateKey", "not a secret")
+    return replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)
