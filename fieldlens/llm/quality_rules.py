@@ -24,6 +24,9 @@ MIN_SCORE = -0.05
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 TRUSTED_DOCUMENTS = 50_000
+# Weight of the raw corpus in the trusted counts, in n-grams per bucket. It keeps a small list of
+# trusted documents from condemning good text just because that list lacks its words.
+PRIOR = 20
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -95,7 +98,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most
     The raw counts cover all of ``docs``. The trusted ones cover the documents whose
     ``doc_id`` is in ``trusted``; of a longer list about ``most_trusted`` are taken, by a
     hash of the id, which bounds what is broadcast. Only one row per bucket reaches the
-    driver. Counts start at 1, so an empty table or list gives ratios near zero.
+    driver. The trusted counts start from the raw shares, so an empty list gives ratios of zero.
     """
     ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull())
     share = min(1.0, most_trusted / max(1, ids.count()))
@@ -104,12 +107,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most
     grams = marked.select("_good", words_of("text").alias("_words")).select(
         "_good", F.explode(_ngrams(F.col("_words"), buckets)).alias("bucket")
     )
-    raw, good = [1] * buckets, [1] * buckets
+    raw, good = [1] * buckets, [0] * buckets
     for r in grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("_good").alias("good")).collect():
         raw[r.bucket] += r.raw
         good[r.bucket] += r.good
-    shift = math.log(sum(raw)) - math.log(sum(good))
-    return [math.log(g) - math.log(r) + shift for g, r in zip(good, raw)]
+    n_raw, n_good, prior = sum(raw), sum(good), PRIOR * buckets
+    return [math.log((g / (r / n_raw) + prior) / (n_good + prior)) for g, r in zip(good, raw)]
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, buckets: int = BUCKETS) -> DataFrame:

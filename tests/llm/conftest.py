@@ -1,0 +1 @@
+"""The corpus tests use the session of the other tests."""
