@@ -69,10 +69,10 @@ def test_quality_counts_match_a_plain_count(docs, none):
 
 
 def test_quality_keeps_text_like_the_trusted(spark):
-    good = [(i, prose(i, 200)) for i in range(60)]
-    junk = [(100 + i, " ".join(w + "&&&" for w in prose(i + 500, 200).split())) for i in range(20)]
+    good = [(i, prose(i, 200)) for i in range(400)]
+    junk = [(1000 + i, " ".join(w + "&&&" for w in prose(i + 5000, 200).split())) for i in range(60)]
     table = spark.createDataFrame(good + junk, "doc_id bigint, text string")
-    kept = quality_rules.quality_rules(table, table.where("doc_id < 50").select("doc_id")).where("kept")
+    kept = quality_rules.quality_rules(table, table.where("doc_id < 300").select("doc_id")).where("kept")
     assert {r.doc_id for r in kept.select("doc_id").collect()} == {i for i, _ in good}
 
 
