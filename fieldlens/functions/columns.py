@@ -19,8 +19,8 @@ WHITESPACE_CHARS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A plain decimal number: optional sign, digits with an optional fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A decimal number: optional sign, digits with an optional fraction and exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # English month names, January first; reporting months carry no year.
 MONTH_NAMES = [
@@ -63,23 +63,24 @@ def unarmour(c: Column | str) -> Column:
 
 
 def to_number(c: Column | str) -> Column:
-    """The trimmed cell as an exact decimal, or 0 when it is not a plain number.
+    """The trimmed cell as an exact decimal, or 0 when it is no number or too large for one.
 
     Thousands separators, ``NaN``, ``n/a``, blanks and nulls all give 0, like a
     coercing numeric parse of the export.
     """
     t = strip_space(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(NUMBER_TYPE)).otherwise(F.lit(0).cast(NUMBER_TYPE))
+    return F.coalesce(F.when(t.rlike(NUMBER_PATTERN), t.try_cast(NUMBER_TYPE)), F.lit(0).cast(NUMBER_TYPE))
 
 
 def to_money(c: Column | str) -> Column:
-    """A money cell as ``decimal(18,2)`` (sums stay exact whatever the partitioning)."""
-    return to_number(c).cast(MONEY_TYPE)
+    """A money cell as ``decimal(18,2)`` (sums stay exact whatever the partitioning); 0 if too large."""
+    return F.coalesce(to_number(c).try_cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE))
 
 
 def to_amount(c: Column | str) -> Column:
-    """A count or quantity cell as double."""
-    return to_number(c).cast("double")
+    """A count or quantity cell as double, read straight from the text; 0 when it is no number."""
+    t = strip_space(c)
+    return F.coalesce(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")), F.lit(0.0))
 
 
 def to_flag(c: Column | str) -> Column:

@@ -2,9 +2,8 @@
 
 ``global_rank`` numbers rows in a total order without moving every row to one
 task (which a window with no partition would do): rows are range-partitioned
-on the sort key and sorted within each partition, each row takes its position
-inside its partition, and a per-partition count (one row per partition, a
-proven size bound) gives each partition its starting offset.
+on the sort key and stored, each range numbers its own rows, and the rows
+before a range (one number per range) give its starting offset.
 """
 
 from __future__ import annotations
@@ -12,31 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+from fieldlens.streaming.common import work_dir
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank", as_int: bool = True) -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order``.
 
     ``order`` must end in a unique key so that the rank is deterministic.
+    Spark samples the bounds of a range shuffle anew each time it runs, so the
+    ranges are checkpointed: counts and rows come from the same ranges.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ided = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    ided = ided.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    counts = ided.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    ranked = ided.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + F.col("_local") + 1)
-    if as_int:
-        ranked = ranked.withColumn(name, F.col(name).cast("int"))
-    return ranked.drop("_mid", "_pid", "_local", "_offset")
+    spark = df.sparkSession
+    work_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    counts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranked = ranges.join(F.broadcast(offsets), "_range").withColumn(name, position.cast("int") if as_int else position)
+    return ranked.drop("_range", "_offset")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:

@@ -1,37 +1,41 @@
 """Approximate reach figures for very large exports.
 
 Exact distinct counts over several columns make Spark expand every row once
-per column before the shuffle. HyperLogLog++ sketches (``approx_count_distinct``)
+per column before the shuffle. HyperLogLog sketches (``hll_sketch_agg``)
 are fixed-size partial aggregates instead: one pass, no expansion, and small
-shuffles whatever the skew. A relative standard deviation of 1% keeps each
-count well inside 5% of the exact value; small groups are counted exactly.
+shuffles whatever the skew. With 2^14 registers the standard error is below 1%, which keeps
+each count well inside 5% of the exact value; small groups are counted exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.columns import MONEY_TYPE
 
-DEFAULT_RSD = 0.01
+REGISTERS = 14  # as a power of two
 
 
-def approx_zone_month_reach(visits: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def _distinct(c: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, REGISTERS))
+
+
+def approx_zone_month_reach(visits: DataFrame) -> DataFrame:
     """Per visit zone and month: approximate distinct outlets visited and billed."""
     return visits.groupBy("zone", "period").agg(
-        F.approx_count_distinct("outlet_id", rsd).alias("visited"),
-        F.approx_count_distinct(F.when(F.col("productive"), F.col("outlet_id")), rsd).alias("billed"),
+        _distinct("outlet_id").alias("visited"),
+        _distinct(F.when(F.col("productive"), F.col("outlet_id"))).alias("billed"),
     )
 
 
-def approx_distributor_reach(sku_lines: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distributor_reach(sku_lines: DataFrame) -> DataFrame:
     """Per distributor: exact value and approximate distinct visits, shops, beats, SKUs and reps."""
     return sku_lines.groupBy("distributor").agg(
         F.sum("net").cast(MONEY_TYPE).alias("net"),
-        F.approx_count_distinct("visit_id", rsd).alias("visits"),
-        F.approx_count_distinct("shop", rsd).alias("outlets"),
-        F.approx_count_distinct("beat", rsd).alias("beats"),
-        F.approx_count_distinct("product", rsd).alias("skus"),
-        F.approx_count_distinct("rep", rsd).alias("reps"),
+        _distinct("visit_id").alias("visits"),
+        _distinct("shop").alias("outlets"),
+        _distinct("beat").alias("beats"),
+        _distinct("product").alias("skus"),
+        _distinct("rep").alias("reps"),
     )

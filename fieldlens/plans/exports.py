@@ -16,20 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators.visits import build_product_lines, build_visits
 from fieldlens.sources import ingest
-from fieldlens.sources.tables import read_export
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are cores.
-
-    An export written as one Parquet row group is read by a single task; a
-    round-robin repartition lets the text cleaning run on every core. A large
-    export already has far more splits than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from fieldlens.sources.tables import RAW_COLUMNS, read_export
 
 
 class Exports:
@@ -53,7 +40,7 @@ class Exports:
             return False
 
     def raw(self, kind: str, columns: list[str] | None = None) -> DataFrame:
-        return spread_scan(read_export(self.spark, self.root, kind, columns))
+        return read_export(self.spark, self.root, kind, columns)
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -110,7 +97,11 @@ class Exports:
 
     @cached_property
     def channel_summary(self) -> DataFrame:
-        return ingest.clean_channel_summary(self.raw("channel_summary"))
+        """Shop channel totals; without rows when the export was not supplied."""
+        if self.has("channel_summary"):
+            return ingest.clean_channel_summary(self.raw("channel_summary"))
+        absent = ", ".join(f"{c} string" for c in RAW_COLUMNS["channel_summary"])
+        return ingest.clean_channel_summary(self.spark.createDataFrame([], absent))
 
     def national_net(self):
         """Summed visit value, as a scalar-subquery column."""

@@ -16,7 +16,7 @@ from fieldlens.operators import (
     assortment, category, coverage, distributors, hierarchy, nosale, people, products, quality, rfm, trend,
 )
 from fieldlens.plans.exports import Exports
-from fieldlens.sinks.document import report_counts, write_document
+from fieldlens.sinks.document import write_document
 
 # Reports stored as a single object in the document.
 ONE_ROW_REPORTS = {
@@ -24,6 +24,12 @@ ONE_ROW_REPORTS = {
     "manager_coverage", "rfm_summary", "distributor_summary", "distributor_concentration", "reorder_frequency",
 }
 
+# Reports with a row per person, distributor or shop: written beside the document at any size.
+GROWING_REPORTS = {
+    "rep_scorecard", "rep_assortment", "rep_managers", "manager_scorecard", "manager_sku_width",
+    "distributor_scorecard", "rfm_by_rep", "lapsed_worklist",
+}
+
 Blocks = dict[str, dict[str, DataFrame]]
 
 
@@ -152,19 +158,11 @@ def enrich_reports(blocks: Blocks, e: Exports) -> Blocks:
     return out
 
 
-def full_refresh(spark: SparkSession, root: str, run_dir: str, max_array_rows: int = 10_000) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
     """Read every export under ``root``, build all reports and write ``run_dir/document.json``.
 
     Returns the manifest: one row per report with its block, storage and rows.
     """
     e = materialise(Exports(spark, root), run_dir)
     blocks = enrich_reports(core_reports(e), e)
-    return write_document(spark, blocks, posixpath.join(run_dir, "document"), ONE_ROW_REPORTS, max_array_rows)
-
-
-def manifest_of(blocks: Blocks) -> DataFrame:
-    """Block, report and row count of every report, counted in one action."""
-    flat = [(b, n, df) for b, reports in blocks.items() for n, df in reports.items()]
-    counts = report_counts(flat)
-    spark = flat[0][2].sparkSession
-    return spark.createDataFrame([(b, n, counts[(b, n)]) for b, n, _ in flat], "block string, report string, rows bigint")
+    return write_document(spark, blocks, posixpath.join(run_dir, "document"), ONE_ROW_REPORTS, GROWING_REPORTS)

@@ -8,6 +8,7 @@ the caller acts on the result.
 from __future__ import annotations
 
 import posixpath
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from fieldlens.operators import (
 from fieldlens.operators.visits import export_overlap as _export_overlap
 from fieldlens.operators.filtering import filter_report as _filter
 from fieldlens.plans.exports import Exports
-from fieldlens.plans.refresh import ONE_ROW_REPORTS, core_reports, full_refresh, manifest_of, materialise
+from fieldlens.plans.refresh import GROWING_REPORTS, ONE_ROW_REPORTS, core_reports, full_refresh, materialise
 from fieldlens.plans.refresh import enrich_reports as _enrich
 from fieldlens.sinks.csv_export import export_csv, read_csv_export
 from fieldlens.sinks.document import read_document, write_document
@@ -38,7 +39,7 @@ from fieldlens.sources.tables import export_path
 from fieldlens.streaming import overlap as soverlap
 from fieldlens.streaming import rfm as srfm
 from fieldlens.streaming import visits as svisits
-from fieldlens.streaming.common import new_run_dir
+from fieldlens.streaming.common import new_run_dir, table_files, work_dir
 
 
 def _e(spark: SparkSession, root: str) -> Exports:
@@ -47,24 +48,36 @@ def _e(spark: SparkSession, root: str) -> Exports:
 
 # Ingest -------------------------------------------------------------------
 
+def _written(df: DataFrame, name: str, *partitions: str) -> DataFrame:
+    """``df`` written as a table to a fresh folder of the shared work folder, and read back."""
+    path = posixpath.join(new_run_dir(df.sparkSession, "ingest"), name)
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def ingest_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).order_lines
+    """Cleaned order lines, by period; warns of order numbers that stand in several files."""
+    lines = _written(_e(spark, root).order_lines, "order_lines", "period")
+    repeated = [r.order_no for r in _export_overlap(lines).select("order_no").limit(20).collect()]
+    if repeated:
+        warnings.warn(f"order numbers in more than one file, such as {repeated}", stacklevel=2)
+    return lines
 
 
 def ingest_outlets(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).outlets
+    return _written(_e(spark, root).outlets, "outlets")
 
 
 def ingest_staff(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).staff
+    return _written(_e(spark, root).staff, "staff")
 
 
 def ingest_beats(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).beats
+    return _written(_e(spark, root).beats, "beats")
 
 
 def ingest_productivity(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).productivity
+    return _written(_e(spark, root).productivity, "productivity")
 
 
 def ingest_beat_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -72,11 +85,11 @@ def ingest_beat_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_upc_report(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).upc
+    return _written(_e(spark, root).upc, "upc_report")
 
 
 def ingest_sku_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).sku_lines
+    return _written(_e(spark, root).sku_lines, "sku_lines")
 
 
 def export_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +287,11 @@ def data_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
     e = _e(spark, root)
-    return quality.reconcile_totals(e.order_lines, e.visits, e.scoped_productivity, e.product_lines, e.channel_summary)
+    checks = quality.reconcile_totals(e.order_lines, e.visits, e.scoped_productivity, e.product_lines, e.channel_summary)
+    work_dir(spark)
+    checks = checks.checkpoint()
+    quality.assert_reconciled(checks)
+    return checks
 
 
 # Assortment and managers --------------------------------------------------
@@ -397,27 +414,31 @@ def _stream_schema(spark: SparkSession, root: str, kind: str):
 
 def stream_visits(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "stream_visits")
-    svisits.run_visits_stream(spark, root, out, "order_lines.parquet", schema=_stream_schema(spark, root, "order_lines"))
+    folder, names = table_files(spark, export_path(root, "order_lines"))
+    svisits.run_visits_stream(spark, folder, out, names, schema=_stream_schema(spark, root, "order_lines"))
     return svisits.current_visits(spark, out)
 
 
 def stream_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "stream_monthly_trend")
-    svisits.run_visits_stream(spark, root, out, "order_lines.parquet", schema=_stream_schema(spark, root, "order_lines"))
+    folder, names = table_files(spark, export_path(root, "order_lines"))
+    svisits.run_visits_stream(spark, folder, out, names, schema=_stream_schema(spark, root, "order_lines"))
     e = _e(spark, root)
     return svisits.current_trend(spark, out, e.scoped_productivity, e.periods)
 
 
 def stream_export_overlap(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "stream_export_overlap")
-    soverlap.run_overlap_stream(spark, root, out, "order_lines.parquet", schema=_stream_schema(spark, root, "order_lines"))
+    folder, names = table_files(spark, export_path(root, "order_lines"))
+    soverlap.run_overlap_stream(spark, folder, out, names, schema=_stream_schema(spark, root, "order_lines"))
     return soverlap.current_overlap(spark, out)
 
 
 def stream_outlet_rfm(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "stream_outlet_rfm")
+    folder, names = table_files(spark, export_path(root, "sku_lines"))
     schema = _stream_schema(spark, root, "sku_lines")
-    srfm.run_rfm_stream(spark, root, out, "sku_lines.parquet", schema=schema)
+    srfm.run_rfm_stream(spark, folder, out, names, schema=schema)
     return srfm.current_outlet_rfm(spark, out, schema=schema)
 
 
@@ -429,11 +450,17 @@ def full_refresh_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The core result enriched by the optional exports: block, report, rows and whether it was added."""
-    e = materialise(Exports(spark, root), new_run_dir(spark, "enrich"))
+    """Write the core result, then the blocks of the optional exports beside it.
+
+    Returns block, report, rows and whether the report was added; the core result stays as written.
+    """
+    run = new_run_dir(spark, "enrich")
+    e = materialise(Exports(spark, root), run)
     base = core_reports(e)
-    enriched = _enrich(base, e)
-    return manifest_of(enriched).withColumn("added", ~F.col("block").isin(*base.keys()))
+    core = write_document(spark, base, posixpath.join(run, "core"), ONE_ROW_REPORTS, GROWING_REPORTS)
+    more = {name: block for name, block in _enrich(base, e).items() if name not in base}
+    added = write_document(spark, more, posixpath.join(run, "added"), ONE_ROW_REPORTS, GROWING_REPORTS)
+    return core.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True))).drop("stored")
 
 
 def publish_report_json(spark: SparkSession, root: str) -> DataFrame:
@@ -441,7 +468,7 @@ def publish_report_json(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "publish")
     e = materialise(Exports(spark, root), run)
     out = posixpath.join(run, "document")
-    write_document(spark, _enrich(core_reports(e), e), out, ONE_ROW_REPORTS)
+    write_document(spark, _enrich(core_reports(e), e), out, ONE_ROW_REPORTS, GROWING_REPORTS)
     return read_document(spark, out)
 
 

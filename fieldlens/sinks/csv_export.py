@@ -1,63 +1,30 @@
 """CSV export of a whole (filtered, sorted) report.
 
-Rows are written in parallel, globally sorted, as header-less part files, and
-the header line (with a UTF-8 byte-order mark, so spreadsheet programs detect
-the encoding) goes into ``_header.csv``. Concatenating the files in name order
-gives one CSV document; ``merge_limit`` also writes a single ``report.csv``
-file when the report is checked to be at most that many rows.
+Rows are written in parallel, sorted over all files. Each file is a CSV document of its own: it
+opens with a UTF-8 byte-order mark, so that spreadsheet programs detect the encoding, and the header.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import posixpath
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BOM = "﻿"
-
-
-def _header_line(columns: list[str]) -> str:
-    buf = io.StringIO()
-    csv.writer(buf, lineterminator="\n").writerow(columns)
-    return buf.getvalue()
+BOM = "\ufeff"
+OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
 
 
-def export_csv(
-    report: DataFrame,
-    out_dir: str,
-    order: list[Column] | None = None,
-    bom: bool = True,
-    merge_limit: int | None = None,
-) -> int:
-    """Write every row of ``report`` as CSV under ``out_dir``; returns the row count.
+def export_csv(report: DataFrame, out_dir: str, order: list[Column] | None = None, bom: bool = True) -> None:
+    """Write every row of ``report`` as CSV files into the new folder ``out_dir``.
 
     Values are written raw (no display formatting); fields with commas, quotes
     or line breaks are quoted, quotes doubled.
     """
-    spark = report.sparkSession
-    rows = report.count()
-    header = (BOM if bom else "") + _header_line(report.columns)
-    spark.createDataFrame([(header.rstrip("\n"),)], "value string").coalesce(1).write.mode("errorifexists").text(
-        posixpath.join(out_dir, "_header.csv")
-    )
     ordered = report.orderBy(*order) if order else report
-    opts = {"header": "false", "quote": '"', "escape": '"', "quoteAll": "false", "emptyValue": "", "nullValue": ""}
-    ordered.write.mode("errorifexists").options(**opts).csv(posixpath.join(out_dir, "parts"))
-    if merge_limit is not None and rows <= merge_limit:
-        # Checked to be small: one task writes the whole file, header included.
-        single = ordered.coalesce(1)
-        renamed = single.select([F.col(c).alias((BOM if bom and i == 0 else "") + c) for i, c in enumerate(report.columns)])
-        renamed.write.mode("errorifexists").options(**{**opts, "header": "true"}).csv(posixpath.join(out_dir, "report.csv"))
-    return rows
-
-
-def read_csv_export(spark, out_dir: str, schema=None) -> DataFrame:
-    """Read the part files back (header-less) with the column names of ``_header.csv``."""
-    header = spark.read.text(posixpath.join(out_dir, "_header.csv")).first()["value"].lstrip(BOM)
-    names = next(csv.reader([header]))
-    reader = spark.read.options(header="false", quote='"', escape='"', multiLine="true")
-    df = reader.schema(schema).csv(posixpath.join(out_dir, "parts")) if schema else reader.csv(posixpath.join(out_dir, "parts"))
-    return df.toDF(*names)
+    first, *rest = report.columns
+    named = ordered.select(F.col(first).alias((BOM if bom else "") + first), *rest)
+    named.write.mode("errorifexists").options(**OPTIONS).csv(out_dir)
+
+
+def read_csv_export(spark, out_dir: str, schema) -> DataFrame:
+    """Read an export back with the columns of ``schema``."""
+    return spark.read.schema(schema).options(**OPTIONS, multiLine="true", enforceSchema="true").csv(out_dir)

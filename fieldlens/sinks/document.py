@@ -1,12 +1,8 @@
 """One compact nested JSON document holding every report block.
 
-Small reports go into the document itself: a one-row report as an object, a
-list as an array of objects in rank order. Whether a list is small is checked
-(its row count against ``max_array_rows``) before it is gathered into one
-array; a larger list is written beside the document as JSON lines, and the
-document records its path and row count instead. So no unbounded report ever
-passes through one task or the driver; only the checked, bounded JSON text of
-the small reports is assembled into the document.
+A one-row report is an object in it and a capped list an array of objects in rank order. A report
+with a row per person, distributor or shop is written beside the document as JSON lines, and the
+document records its path and row count. Which form a report has does not depend on its size.
 """
 
 from __future__ import annotations
@@ -43,65 +39,52 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def report_counts(reports: list[tuple[str, str, DataFrame]]) -> dict[tuple[str, str], int]:
-    """Row counts of many reports in one action (one small row per report comes back)."""
-    frames = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, (_, _, df) in enumerate(reports)]
-    got = {r["i"]: r["n"] for r in _union_all(frames).collect()}
-    return {(b, n): got[i] for i, (b, n, _) in enumerate(reports)}
-
-
 def write_document(
     spark: SparkSession,
     blocks: dict[str, dict[str, DataFrame]],
     out_dir: str,
     one_row: set[str] = frozenset(),
-    max_array_rows: int = 10_000,
+    growing: set[str] = frozenset(),
 ) -> DataFrame:
     """Write ``document.json`` (one line, compact) under ``out_dir``; returns the manifest.
 
-    The row count of every report is taken first; each report at most
-    ``max_array_rows`` long is then serialised by Spark into one JSON value
-    (all of them in one action) and only those bounded strings come back.
-    Larger reports are written as JSON lines under ``out_dir/<block>/<report>``
-    and referenced by path. The manifest has one row per report: block,
-    report, how it is stored and rows.
+    Each report has one form at any size. Those in ``one_row`` are objects. Those in ``growing``
+    are written as JSON lines under ``out_dir/<block>/<report>``; the document holds their path and
+    row count. The others, capped or as long as a fixed list, are arrays. Every report runs once.
+    The manifest has one row per report: block, report, how it is stored and rows.
     """
     flat = [(b, n, df) for b, reports in blocks.items() for n, df in reports.items()]
-    counts = report_counts(flat)
     values: dict[tuple[str, str], str] = {}
-    how: dict[tuple[str, str], str] = {}
-    small = []
+    rows: dict[tuple[str, str], int] = {}
+    how = {(b, n): ONE_ROW if n in one_row else SEPARATE if n in growing else ARRAY for b, n, _ in flat}
+    inside = []
     for i, (b, n, df) in enumerate(flat):
-        rows = counts[(b, n)]
-        if n in one_row and rows <= 1:
-            small.append(_one_object(df).select(F.lit(i).alias("i"), "j"))
-            how[(b, n)] = ONE_ROW
-        elif rows <= max_array_rows:
-            small.append(_ordered_array(df).select(F.lit(i).alias("i"), "j"))
-            how[(b, n)] = ARRAY
-        else:
+        if how[b, n] == SEPARATE:
             path = posixpath.join(out_dir, b, n)
             df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
-            values[(b, n)] = json.dumps({"path": path, "rows": rows}, separators=(",", ":"))
-            how[(b, n)] = SEPARATE
-    if small:
-        for r in _union_all(small).collect():
-            b, n, _ = flat[r["i"]]
-            values[(b, n)] = r["j"]
+            rows[b, n] = spark.read.text(path).count()
+            values[b, n] = json.dumps({"path": path, "rows": rows[b, n]}, separators=(",", ":"))
+        else:
+            whole = _one_object(df) if how[b, n] == ONE_ROW else _ordered_array(df)
+            inside.append(whole.select(F.lit(i).alias("i"), "j"))
+    for r in _union_all(inside).collect() if inside else []:
+        b, n, _ = flat[r["i"]]
+        values[b, n] = r["j"]
     parts = []
     for b, reports in blocks.items():
         fields = []
         for n in reports:
-            v = values.get((b, n))
-            if v is None:
-                v = "null" if how[(b, n)] == ONE_ROW else "[]"
+            v = values.get((b, n), "null" if how[b, n] == ONE_ROW else "[]")
+            if (b, n) not in rows:
+                held = json.loads(v)
+                rows[b, n] = len(held) if how[b, n] == ARRAY else int(held is not None)
             fields.append(f"{json.dumps(n)}:{v}")
         parts.append(f"{json.dumps(b)}:{{{','.join(fields)}}}")
     document = "{" + ",".join(parts) + "}"
     spark.createDataFrame([(document,)], "value string").coalesce(1).write.mode("errorifexists").text(
         posixpath.join(out_dir, "document.json")
     )
-    manifest = [(b, n, how[(b, n)], counts[(b, n)]) for b, n, _ in flat]
+    manifest = [(b, n, how[b, n], rows[b, n]) for b, n, _ in flat]
     return spark.createDataFrame(manifest, "block string, report string, stored string, rows bigint")
 
 

@@ -63,7 +63,8 @@ def read_export(spark: SparkSession, root: str, kind: str, columns: list[str] |
     """
     if kind not in RAW_COLUMNS:
         raise ValueError(f"unknown export kind {kind!r}")
-    df = spark.read.parquet(export_path(root, kind))
+    # Files of one kind may differ in their columns; they are merged by name.
+    df = spark.read.option("mergeSchema", "true").parquet(export_path(root, kind))
     wanted = columns or RAW_COLUMNS[kind]
     present = set(df.columns)
     optional = OPTIONAL_COLUMNS.get(kind, set())

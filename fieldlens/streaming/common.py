@@ -80,6 +80,18 @@ class ChangeLog:
         return g.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder to watch for a table's files, and the pattern of their names.
+
+    A table is one file or a folder of part files. Fails when it has no file.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no files in {path}")
+    folder, name = posixpath.split(path.rstrip("/"))
+    return (folder, name) if posixpath.basename(files[0]) == name else (path, "*.parquet")
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str, max_files_per_trigger: int | None):
     """Parquet export files arriving in ``folder`` (names matching ``file_glob``) as a stream."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)

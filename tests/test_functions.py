@@ -43,3 +43,11 @@ def test_pct_and_ratio_round_half_to_even_and_guard_zero(spark):
     assert [r.p for r in got] == [12.5, 0.0, 150.0, 250.0]
     assert [r.r for r in got] == [0.0, 0.0, 2.0, 2.0]
     assert df.select(F.bround(F.lit(0.25), 1)).first()[0] == 0.2
+
+
+def test_numbers_with_exponents_many_decimals_and_too_many_digits(spark):
+    cells = ["1e3", "0.12345678", "9" * 35, "9" * 20, " -2.5E-1 ", "1d", None]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    rows = df.select(to_amount("c").alias("a"), to_money("c").alias("m")).collect()
+    assert [r.a for r in rows] == [1000.0, 0.12345678, float("9" * 35), 1e20, -0.25, 0.0, 0.0]
+    assert [float(r.m) for r in rows] == [1000.0, 0.12, 0.0, 0.0, -0.25, 0.0, 0.0]

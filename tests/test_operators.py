@@ -69,12 +69,14 @@ def test_fill_down_carries_across_blocks_but_not_files(spark):
 
 
 def test_global_rank_matches_a_single_sorted_order(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 1000).alias("v"), F.col("id").alias("k"))
+    df = spark.range(0, 50_000).select(
+        (F.col("id") * 7919 % 1000).alias("v"), F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("extra")
+    )
     ranked = global_rank(df.repartition(13), [F.col("v").desc(), F.col("k")])
     got = [r.k for r in ranked.orderBy("rank").collect()]
     want = [r.k for r in df.orderBy(F.col("v").desc(), F.col("k")).collect()]
     assert got == want
-    assert ranked.agg(F.min("rank"), F.max("rank")).first() == (1, 5000)
+    assert ranked.agg(F.min("rank"), F.max("rank")).first() == (1, 50_000)
 
 
 SKU_SCHEMA = ("src_file string, src_row long, visit_id long, date date, rep string, distributor string, "

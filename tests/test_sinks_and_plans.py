@@ -20,27 +20,30 @@ def test_csv_round_trip_keeps_every_row_and_awkward_text(spark, scratch_dir):
     # Made-up rows with commas, quotes and line breaks inside fields.
     rows = [(1, 'Shop, "Main"', "a\nb"), (2, "Plain", ""), (3, None, "x")]
     df = spark.createDataFrame(rows, "rank long, shop string, note string")
-    assert export_csv(df, scratch_dir, order=[F.col("rank")], merge_limit=10) == 3
-    back = read_csv_export(spark, scratch_dir, schema=df.schema)
+    out = os.path.join(scratch_dir, "csv")
+    export_csv(df.repartition(3), out, order=[F.col("rank")])
+    back = read_csv_export(spark, out, schema=df.schema)
     assert sorted(tuple(r) for r in back.collect()) == [(1, 'Shop, "Main"', "a\nb"), (2, "Plain", None), (3, None, "x")]
-    # The text reader drops a byte-order mark, so look at the bytes on disk.
-    header_dir = os.path.join(scratch_dir, "_header.csv")
-    part = next(f for f in sorted(os.listdir(header_dir)) if f.startswith("part-"))
-    with open(os.path.join(header_dir, part), "rb") as fh:
-        assert fh.read() == (BOM + "rank,shop,note\n").encode("utf-8")
+    for part in (f for f in os.listdir(out) if f.startswith("part-")):
+        with open(os.path.join(out, part), "rb") as fh:
+            assert fh.read().startswith((BOM + "rank,shop,note\n").encode("utf-8"))
 
 
-def test_document_embeds_small_reports_and_writes_large_ones(spark, scratch_dir):
+def test_reports_have_one_form_at_any_size(spark, scratch_dir):
     small = spark.createDataFrame([(2, "b"), (1, "a")], "rank int, name string")
     single = spark.createDataFrame([(5,)], "n long")
-    big = spark.range(50).withColumnRenamed("id", "k")
-    manifest = write_document(spark, {"blk": {"small": small, "single": single, "big": big}}, scratch_dir,
-                              one_row={"single"}, max_array_rows=10)
+    big = spark.range(20_000).withColumnRenamed("id", "k")
+    few = big.limit(2)
+    manifest = write_document(spark, {"blk": {"small": small, "single": single, "big": big, "few": few}}, scratch_dir,
+                              one_row={"single"}, growing={"big", "few"})
     doc = json.loads(read_document(spark, scratch_dir).first()[0])
     assert doc["blk"]["small"] == [{"rank": 1, "name": "a"}, {"rank": 2, "name": "b"}]
     assert doc["blk"]["single"] == {"n": 5}
-    assert doc["blk"]["big"]["rows"] == 50 and spark.read.json(doc["blk"]["big"]["path"]).count() == 50
-    assert {r.report: r.stored for r in manifest.collect()} == {"small": "array", "single": "object", "big": "separate"}
+    assert doc["blk"]["big"]["rows"] == 20_000 and spark.read.json(doc["blk"]["big"]["path"]).count() == 20_000
+    assert doc["blk"]["few"]["rows"] == 2
+    assert {r.report: r.stored for r in manifest.collect()} == {
+        "small": "array", "single": "object", "big": "separate", "few": "separate"
+    }
 
 
 def test_filter_report_equality_search_sort_and_cap(spark):
@@ -101,4 +104,5 @@ def test_full_refresh_writes_one_document_with_every_block(spark):
     blocks = {r.block for r in manifest.collect()}
     assert {"kpis", "people", "users", "nosale", "outlets", "category", "quality", "assortment", "hierarchy",
             "distributors", "rfm"} <= blocks
-    assert manifest.filter(F.col("rows") < 0).count() == 0
+    rows = {r.report: r.rows for r in manifest.collect()}
+    assert rows["headline_kpis"] == 1 and rows["rfm_segments"] == 4 and rows["rep_scorecard"] > 0

@@ -63,3 +63,12 @@ def test_churn_stream_keeps_first_copy_by_file_order(spark, scratch_dir):
     srfm.run_rfm_stream(spark, source, out, "*.parquet", schema=schema, max_files_per_trigger=1)
     got = srfm.current_outlet_rfm(spark, out, schema=schema)
     assert _rows(got) == _rows(reports.outlet_rfm(spark, data_dir("sf0.001")))
+
+
+def test_streams_read_tables_of_many_files(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    for kind in ("order_lines", "sku_lines", "productivity"):
+        spark.read.parquet(f"{source}/{kind}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{kind}.parquet")
+    for stream in (reports.stream_visits, reports.stream_outlet_rfm, reports.stream_export_overlap, reports.stream_monthly_trend):
+        one, many = (sorted(map(str, stream(spark, root).collect())) for root in (source, scratch_dir))
+        assert one == many and one
