@@ -19,6 +19,7 @@ from fieldlens.operators import (
     coverage,
     distributors,
     hierarchy,
+    monthly,
     nosale,
     people,
     products,
@@ -393,6 +394,23 @@ def sku_velocity(spark: SparkSession, root: str) -> DataFrame:
     return distributors.sku_velocity(_e(spark, root).sku_lines)
 
 
+# Month by month -------------------------------------------------------------
+
+def zone_month_trend(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return monthly.zone_month_trend(e.visits, e.scoped_productivity, e.periods)
+
+
+def rep_month_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return monthly.rep_month_scorecard(e.visits, e.scoped_productivity, e.periods)
+
+
+def reason_trend(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return monthly.reason_trend(nosale.no_sale_visits(e.visits), e.periods)
+
+
 # Approximate reach ----------------------------------------------------------
 
 def approx_zone_month_reach(spark: SparkSession, root: str) -> DataFrame:
