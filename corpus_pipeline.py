@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm.common import checkpointed, read_table, small, stored
+from fieldlens.llm.common import checkpointed, read_table, row_key, small, stored
 from fieldlens.llm.decontamination import find_leaks
 from fieldlens.llm.near_duplicates import near_duplicates
 from fieldlens.llm.packing import pack_documents
@@ -27,17 +27,24 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Documents without an id can't be named as a copy and stay.
+    A document without an id stays only if no copy has one; of rows equal in id and text one stays.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"))
-    copies = checkpointed(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_row", row_key())
+    groups = checkpointed(near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row"))
+    copies = checkpointed(groups.where("_row <> component_id").select("_row").distinct())
+    repeated = checkpointed(groups.where("_row = component_id").groupBy("_row").count().where("count > 1").select("_row"))
+    firsts = keyed.join(small(copies), "_row", "left_anti")
+    single = firsts.join(small(repeated), "_row", "left_anti")
+    one_of_many = firsts.join(small(repeated), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(one_of_many).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    leaks = checkpointed(find_leaks(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct())
-    return docs.join(small(leaks), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold an item of the benchmark, also those without an id."""
+    keyed = docs.withColumn("_row", row_key())
+    found = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    leaks = checkpointed(found.select(F.col("doc_id").alias("_row")).distinct())
+    return keyed.join(small(leaks), "_row", "left_anti").select(docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

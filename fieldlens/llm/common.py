@@ -66,6 +66,14 @@ def words_of(text: Column | str) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
 
 
+def row_key() -> Column:
+    """Names a document's row where ids may be null or stand for several texts: its ``doc_id`` and text.
+
+    Keys sort by id, rows without one last. Only rows equal in both share a key.
+    """
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+
+
 def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``most_rows`` rows, else as it is, to be shuffled.
 

@@ -16,14 +16,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.llm.common import let, words_of
+from fieldlens.llm.common import checkpointed, let, small, words_of
 
 BUCKETS = 10_000
 # A mean log ratio; trusted documents lie around +0.015 and one in a hundred below zero, junk below -0.06.
 MIN_SCORE = -0.05
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-TRUSTED_DOCUMENTS = 50_000
 # Weight of the raw corpus in the trusted counts, in n-grams per bucket. It keeps a small list of
 # trusted documents from condemning good text just because that list lacks its words.
 PRIOR = 20
@@ -92,18 +91,15 @@ def _ngrams(words: Column, buckets: int) -> Column:
     return F.concat(single, pairs)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most_trusted: int = TRUSTED_DOCUMENTS) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """``log p_trusted - log p_raw`` of each n-gram bucket.
 
-    The raw counts cover all of ``docs``. The trusted ones cover the documents whose
-    ``doc_id`` is in ``trusted``; of a longer list about ``most_trusted`` are taken, by a
-    hash of the id, which bounds what is broadcast. Only one row per bucket reaches the
-    driver. The trusted counts start from the raw shares, so an empty list gives ratios of zero.
+    The raw counts cover all of ``docs``, the trusted ones every document whose ``doc_id`` is in
+    ``trusted``. Only one row per bucket reaches the driver. The trusted counts start from the
+    raw shares, so an empty list gives ratios of zero.
     """
-    ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull())
-    share = min(1.0, most_trusted / max(1, ids.count()))
-    ids = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("_good", F.lit(1))), "doc_id", "left")
+    ids = checkpointed(trusted.select("doc_id", F.lit(1).alias("_good")).where("doc_id is not null").distinct())
+    marked = docs.select("doc_id", "text").join(small(ids), "doc_id", "left")
     grams = marked.select("_good", words_of("text").alias("_words")).select(
         "_good", F.explode(_ngrams(F.col("_words"), buckets)).alias("bucket")
     )
