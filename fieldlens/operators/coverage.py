@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.functions.columns import MONEY_TYPE, pct
+from fieldlens.functions.columns import MONEY_TYPE, pct, strip_space
 
 
 def outlet_activity(outlets: DataFrame, visits: DataFrame) -> DataFrame:
@@ -87,3 +87,21 @@ def zero_sale_beats(beat_coverage: DataFrame) -> DataFrame:
     return per_beat.agg(
         F.count(F.lit(1)).alias("beats_total"), F.count_if(F.col("net") <= 0).alias("beats_zero")
     )
+
+
+def beat_productivity(visits: DataFrame, beats: DataFrame) -> DataFrame:
+    """Per beat: visits, productive visits, value and outlets reached, against the outlets mapped to it.
+
+    ``visits`` carry the ``beat`` of their first line. Beats of the master without a visit count 0;
+    repeated master rows count once, with the largest number of mapped outlets.
+    """
+    master = beats.groupBy(strip_space("beat").alias("beat")).agg(F.max("mapped_outlets").alias("mapped_outlets")).where("beat <> ''")
+    calls = visits.groupBy("beat").agg(
+        F.count(F.lit(1)).alias("tc"), F.count_if("productive").alias("pc"), F.sum("net").alias("net"),
+        F.count_distinct("outlet_id").alias("outlets"),
+    )
+    both = calls.join(master, "beat", "full").withColumns({c: F.coalesce(c, F.lit(0)) for c in ("tc", "pc", "net", "outlets")})
+    return both.select(
+        "beat", "mapped_outlets", "tc", "pc", F.col("net").cast(MONEY_TYPE).alias("net"), "outlets",
+        pct("pc", "tc").alias("conversion"), F.when(F.col("mapped_outlets").isNotNull(), pct("outlets", "mapped_outlets")).alias("visited_pct"),
+    )

@@ -6,12 +6,12 @@ today), so a rerun on the same files gives the same segments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlens.functions.columns import MONEY_TYPE, pct, ratio
 from fieldlens.operators.ranking import global_rank, spine
-from fieldlens.sources.ingest import file_order
+from fieldlens.sources.ingest import DEFAULT_PERIODS, file_order
 
 SEGMENTS = ("Active", "New", "At risk", "Churned")
 LAPSED = ("At risk", "Churned")
@@ -150,3 +150,26 @@ def lapsed_worklist(rfm: DataFrame) -> DataFrame:
     return ranked.select(
         "rank", "shop", "rep", "distributor", "beat", "segment", "recency", "visits", "net_rounded", "skus", "last_date"
     )
+
+
+def segment_moves(sku_lines: DataFrame, periods=DEFAULT_PERIODS, active: int = 30, risk: int = 60) -> DataFrame:
+    """Shops, and their value so far, that moved between churn segments from one month's end to the next.
+
+    Each month's end is judged as if the export stopped there. Shops without a line by the end of the
+    month before come from ``Not seen``. Undated lines are ignored.
+    """
+    # A line counts from the end of its month on; lines are summed per shop and month before they are spread.
+    open_months = F.filter(F.array(*map(F.lit, periods)), lambda p: F.last_day(p) >= F.col("date"))
+    by_month = sku_lines.where("date is not null").groupBy("shop", open_months.alias("_months")).agg(
+        F.min("date").alias("_first"), F.max("date").alias("_last"), F.sum("net").alias("_net")
+    )
+    so_far = by_month.select("shop", F.explode("_months").alias("period"), "_first", "_last", "_net").groupBy("shop", "period").agg(
+        F.min("_first").alias("first_date"), F.max("_last").alias("last_date"), F.sum("_net").alias("net")
+    )
+    ends = so_far.groupBy("period").agg(F.max("last_date").alias("as_of"))
+    segment = segment_of(F.datediff("as_of", "last_date"), F.datediff("as_of", "first_date"), active, risk)
+    before = F.lag("to_segment", 1, "Not seen").over(Window.partitionBy("shop").orderBy("period"))
+    moves = so_far.join(ends, "period").withColumn("to_segment", segment).withColumn("from_segment", before)
+    return moves.where(F.col("period") > min(periods)).groupBy("period", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("shops"), F.sum("net").cast(MONEY_TYPE).alias("net")
+    )

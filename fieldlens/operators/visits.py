@@ -17,20 +17,21 @@ from fieldlens.sources.ingest import file_order
 FIRST_LINE_ATTRIBUTES = ("period", "zone", "region", "outlet_type", "rep", "rep_level", "reason_category", "reason")
 
 
-def build_visits(lines: DataFrame) -> DataFrame:
+def build_visits(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null order number of the (in-scope, cleaned) order lines.
 
     ``min_by`` over the file order is a partial aggregate, so a visit's lines
     are combined on the map side before the shuffle on order number. Each
     attribute has its own ``min_by``, so a report that uses only some of them
     lets Catalyst drop the others from the aggregate, the shuffle and the scan.
+    ``more`` names further columns to take from the first line.
     """
     o = file_order()
     agg = (
         lines.filter(F.col("order_no").isNotNull())
         .groupBy("order_no")
         .agg(
-            *[F.min_by(c, o).alias(c) for c in FIRST_LINE_ATTRIBUTES],
+            *[F.min_by(c, o).alias(c) for c in (*FIRST_LINE_ATTRIBUTES, *more)],
             F.min_by("outlet_id", F.when(F.col("outlet_id").isNotNull(), o)).alias("outlet_id"),
             F.min_by("order_date", F.when(F.col("order_date").isNotNull(), o)).alias("visit_date"),
             F.sum("net").cast(MONEY_TYPE).alias("net"),
@@ -39,7 +40,7 @@ def build_visits(lines: DataFrame) -> DataFrame:
     )
     return agg.select(
         "order_no", "period", "visit_date", "zone", "region", "outlet_id", "outlet_type", "rep", "rep_level",
-        "net", "lines", (F.col("net") > 0).alias("productive"), "reason_category", "reason",
+        "net", "lines", (F.col("net") > 0).alias("productive"), "reason_category", "reason", *more,
     )
 
 
@@ -75,3 +76,18 @@ def export_overlap(order_lines: DataFrame) -> DataFrame:
         .filter(F.col("files") > 1)
         .select("order_no", "files", (F.col("files") == all_files).alias("in_all_files"), "rows")
     )
+
+
+def split_overlap(order_lines: DataFrame) -> DataFrame:
+    """Add ``removed``: whether an order's line stands in another file than the first that has the order.
+
+    Files are taken by name. Lines without an order number stay, as do equal lines within a file.
+    """
+    first = (
+        order_lines.where("order_no is not null")
+        .groupBy("order_no")
+        .agg(F.min("src_file").alias("_first"), F.max("src_file").alias("_last"))
+        .where("_first <> _last")
+    )
+    marked = order_lines.join(first, "order_no", "left")
+    return marked.select(*order_lines.columns, F.coalesce(F.col("src_file") != F.col("_first"), F.lit(False)).alias("removed"))

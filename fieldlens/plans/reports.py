@@ -19,16 +19,20 @@ from fieldlens.operators import (
     coverage,
     distributors,
     hierarchy,
+    matching,
     monthly,
     nosale,
     people,
     products,
     quality,
+    range_gaps,
     reach,
     rfm,
     trend,
 )
+from fieldlens.operators.visits import build_visits as _visits
 from fieldlens.operators.visits import export_overlap as _export_overlap
+from fieldlens.operators.visits import split_overlap
 from fieldlens.operators.filtering import filter_report as _filter
 from fieldlens.plans.exports import Exports
 from fieldlens.plans.refresh import GROWING_REPORTS, ONE_ROW_REPORTS, core_reports, full_refresh, materialise
@@ -97,6 +101,16 @@ def export_overlap(spark: SparkSession, root: str) -> DataFrame:
     return _export_overlap(_e(spark, root).order_lines)
 
 
+def dedupe_order_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines that count once: of overlapping exports, the first file's lines of an order.
+
+    The kept and the removed lines are each written as a table; the kept ones are returned.
+    """
+    marked = split_overlap(_e(spark, root).order_lines)
+    _written(marked.where("removed").drop("removed"), "removed_lines")
+    return _written(marked.where("not removed").drop("removed"), "kept_lines")
+
+
 # Visit and product-line grains -------------------------------------------
 
 def build_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -411,6 +425,34 @@ def reason_trend(spark: SparkSession, root: str) -> DataFrame:
     return monthly.reason_trend(nosale.no_sale_visits(e.visits), e.periods)
 
 
+def segment_moves(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return rfm.segment_moves(e.sku_lines, e.periods)
+
+
+# Beats, shops and reps across exports ----------------------------------------
+
+def beat_productivity(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return coverage.beat_productivity(_visits(e.scoped_lines, more=("beat",)), e.beats)
+
+
+def outlet_range_gaps(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return range_gaps.outlet_range_gaps(e.product_lines, e.outlets)
+
+
+def match_shops_to_outlets(spark: SparkSession, root: str) -> DataFrame:
+    """Shop names of the visit-line export matched to outlet ids, written as a table."""
+    e = _e(spark, root)
+    return _written(matching.match_shops_to_outlets(e.sku_lines, e.outlets, e.order_lines), "shop_matches")
+
+
+def rep_export_coverage(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return matching.rep_export_coverage(e.staff, e.visits, e.productivity, e.upc, e.sku_lines)
+
+
 # Approximate reach ----------------------------------------------------------
 
 def approx_zone_month_reach(spark: SparkSession, root: str) -> DataFrame:
