@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +19,12 @@ from fieldlens.sources.tables import RAW_COLUMNS, read_export
 
 
 class Exports:
-    """The cleaned tables of the raw exports under ``root``.
+    """The cleaned tables of the raw exports under ``root``."""
 
-    ``persist_shared`` keeps the visit and product-line grains in memory and
-    on disk once computed, for plans that run many reports over them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, periods=ingest.DEFAULT_PERIODS, persist_shared: bool = False):
+    def __init__(self, spark: SparkSession, root: str, periods=ingest.DEFAULT_PERIODS):
         self.spark = spark
         self.root = root
         self.periods = tuple(periods)
-        self.persist_shared = persist_shared
 
     def has(self, kind: str) -> bool:
         """Whether the export exists under ``root`` and holds at least one row."""
@@ -53,13 +47,11 @@ class Exports:
 
     @cached_property
     def visits(self) -> DataFrame:
-        v = build_visits(self.scoped_lines)
-        return v.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_shared else v
+        return build_visits(self.scoped_lines)
 
     @cached_property
     def product_lines(self) -> DataFrame:
-        p = build_product_lines(self.scoped_lines)
-        return p.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_shared else p
+        return build_product_lines(self.scoped_lines)
 
     @cached_property
     def outlets(self) -> DataFrame:
@@ -87,13 +79,11 @@ class Exports:
 
     @cached_property
     def upc(self) -> DataFrame:
-        u = ingest.clean_upc_report(self.raw("upc_report"))
-        return u.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_shared else u
+        return ingest.clean_upc_report(self.raw("upc_report"))
 
     @cached_property
     def sku_lines(self) -> DataFrame:
-        s = ingest.clean_sku_lines(self.raw("sku_lines"))
-        return s.persist(StorageLevel.MEMORY_AND_DISK) if self.persist_shared else s
+        return ingest.clean_sku_lines(self.raw("sku_lines"))
 
     @cached_property
     def channel_summary(self) -> DataFrame:
@@ -106,8 +96,3 @@ class Exports:
     def national_net(self):
         """Summed visit value, as a scalar-subquery column."""
         return self.visits.select(F.coalesce(F.sum("net"), F.lit(0))).scalar()
-
-    def unpersist(self) -> None:
-        for name in ("visits", "product_lines", "sku_lines", "upc"):
-            if name in self.__dict__ and self.persist_shared:
-                self.__dict__[name].unpersist()

@@ -114,11 +114,11 @@ def dedupe_order_exports(spark: SparkSession, root: str) -> DataFrame:
 # Visit and product-line grains -------------------------------------------
 
 def build_visits(spark: SparkSession, root: str) -> DataFrame:
-    return Exports(spark, root, persist_shared=True).visits
+    return _e(spark, root).visits
 
 
 def build_product_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Exports(spark, root, persist_shared=True).product_lines
+    return _e(spark, root).product_lines
 
 
 # Headline and trend -------------------------------------------------------

@@ -83,7 +83,7 @@ def clean_outlets(raw: DataFrame) -> DataFrame:
     """One row per outlet id, the first row in file order winning.
 
     Ids compare exactly; all null ids make one row. ``min_by`` over the file
-    order aggregates partially on the map side, so repeated ids cost no sort.
+    order aggregates partially on the map side, so repeated ids meet before the shuffle.
     """
     first = raw.groupBy("outlet_erp_id").agg(
         F.min_by(
