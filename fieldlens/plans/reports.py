@@ -39,7 +39,6 @@ from fieldlens.plans.refresh import GROWING_REPORTS, ONE_ROW_REPORTS, core_repor
 from fieldlens.plans.refresh import enrich_reports as _enrich
 from fieldlens.sinks.csv_export import export_csv, read_csv_export
 from fieldlens.sinks.document import read_document, write_document
-from fieldlens.sources.discover import discover_exports as _discover
 from fieldlens.sources.tables import export_path
 from fieldlens.streaming import overlap as soverlap
 from fieldlens.streaming import rfm as srfm
@@ -545,16 +544,3 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "export_csv")
     export_csv(churned, out, order=[F.col("rank")])
     return read_csv_export(spark, out, schema=churned.schema)
-
-
-def discover_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Export files per kind, from the file names recorded in the exports' lineage columns.
-
-    Kinds whose tables carry no lineage (the CSV rosters) show up as not found.
-    """
-    e = _e(spark, root)
-    names = None
-    for kind in ("order_lines", "outlets", "productivity", "beat_coverage", "upc_report", "sku_lines"):
-        n = e.raw(kind, ["src_file"]).select(F.col("src_file").alias("name")).distinct()
-        names = n if names is None else names.unionByName(n)
-    return _discover(names.distinct(), strict=False)

@@ -26,13 +26,13 @@ class ExportKind:
 
 # File-name patterns of the sales-force exports, as the exporting system names them.
 DEFAULT_KINDS: tuple[ExportKind, ...] = (
-    ExportKind("order_lines", "Secondary_Order_Dump*.xlsx", "all", True),
-    ExportKind("outlets", "Outlet_Dump_GeoHierarchy*.xlsx", "first", True),
-    ExportKind("staff", "*_Users*.csv", "first", True),
-    ExportKind("beats", "*_Beats*.csv", "first", True),
-    ExportKind("productivity", "Employee_Productivity_Report*.xlsx", "all", True),
-    ExportKind("beat_coverage", "Beat_Visit_Coverage*.xlsx", "first", True),
-    ExportKind("product_performance", "*ProductPerformance*.xlsx", "all", False),
+    ExportKind("order_lines", "Secondary_Order_Dump*", "all", True),
+    ExportKind("outlets", "Outlet_Dump_GeoHierarchy*", "first", True),
+    ExportKind("staff", "*_Users*", "first", True),
+    ExportKind("beats", "*_Beats*", "first", True),
+    ExportKind("productivity", "Employee_Productivity_Report*", "all", True),
+    ExportKind("beat_coverage", "Beat_Visit_Coverage*", "first", True),
+    ExportKind("product_performance", "*ProductPerformance*", "all", False),
 )
 
 # Header cells that identify the optional product-performance exports, in priority order.
