@@ -6,6 +6,8 @@ code generation; no Python runs on the executors.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,11 +92,11 @@ def to_flag(c: Column | str) -> Column:
 
 def month_start(name: Column | str, year: int = 2026) -> Column:
     """First day of the month named exactly (English) in ``year``; null otherwise."""
-    n = _col(name)
-    expr = F.lit(None).cast("date")
-    for i, m in enumerate(MONTH_NAMES, start=1):
-        expr = F.when(n == m, F.make_date(F.lit(year), F.lit(i), F.lit(1))).otherwise(expr)
-    return expr
+    # A lookup mentions the cell once; a chain of conditions would trim it for every month.
+    dates = F.map_from_arrays(
+        F.array(*map(F.lit, MONTH_NAMES)), F.array(*(F.lit(date(year, m, 1)) for m in range(1, 13)))
+    )
+    return F.try_element_at(dates, _col(name))
 
 
 def ratio(n: Column | str, d: Column | str, digits: int) -> Column:
