@@ -33,16 +33,41 @@ _CLASS = {c: members for members in (DIGITS, *LETTERS) for c in members}
 
 # Common given names by script and gender; one of them is replaced by another of its list.
 GIVEN_NAMES = (
-    ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lisa", "Maria", "Marie", "Nina", "Sarah", "Sophie"),
-    ("Carlos", "Daniel", "David", "Felix", "James", "John", "Louis", "Lukas", "Martin", "Peter", "Robert", "Thomas"),
-    ("Анна", "Елена", "Ирина", "Мария", "Ольга", "Татьяна"),
-    ("Алексей", "Дмитрий", "Иван", "Михаил", "Павел", "Сергей"),
+    (
+        "Alice", "Amanda", "Ana", "Andrea", "Angela", "Anna", "Anne", "Barbara", "Camille", "Carmen", "Catherine", "Charlotte",
+        "Christine", "Clara", "Elena", "Elizabeth", "Emily", "Emma", "Eva", "Hannah", "Helen", "Isabel", "Jennifer", "Jessica",
+        "Julia", "Karen", "Katharina", "Laura", "Linda", "Lisa", "Lucia", "Margaret", "Maria", "María", "Marie", "Mary",
+        "Monika", "Nathalie", "Nicole", "Nina", "Olivia", "Patricia", "Petra", "Sabine", "Sandra", "Sarah", "Sofia", "Sophie",
+        "Stefanie", "Susan", "Susanne", "Ursula",
+    ),
+    (
+        "Alexander", "Andreas", "Andrew", "Anthony", "Antonio", "Carlos", "Charles", "Christian", "Daniel", "David", "Edward",
+        "Felix", "Fernando", "François", "George", "Hans", "Henry", "Jacques", "James", "Javier", "John", "Jorge", "José",
+        "Joseph", "Juan", "Jürgen", "Klaus", "Louis", "Luis", "Lukas", "Manuel", "Martin", "Matthew", "Michael", "Miguel",
+        "Nicolas", "Patrick", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Richard", "Robert", "Stefan", "Stephen",
+        "Thomas", "Tobias", "William", "Wolfgang",
+    ),
+    ("Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"),
+    ("Александр", "Алексей", "Андрей", "Владимир", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"),
 )
 _NAME_LIST = {name: names for names in GIVEN_NAMES for name in names}
 
 # Forms of address that announce a name.
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra|Sr|Г-н|Г-жа"
-_NAME = re.compile(rf"\b(?:{TITLES})\.? ((?:[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+[ -]?){{1,3}})(?<![ -])")
+# Small words inside names. Those that often stand between a name and a noun ("Maria das Buch") are left out.
+PARTICLES = (
+    "van(?: de[nr]?)?|von(?: de[mnr])?(?: und zu)?|vom|de(?: la| las| los)?|della|del|di|da|do|dos|du|la|le|el|al|bin|ibn|ter|ten|y"
+)
+# Words that open a sentence after an initial ("Maria L. The ...").
+_OPENERS = "The|This|That|He|She|It|They|We|In|On|At|And|But|Der|Die|Das|Er|Sie|Es|Wir|Und|Il|Elle|Ils|Les|Los|Las|Он|Она|Они|В|И"
+# Any letter that isn't a small one: a capital, or one of a script without case.
+_CAPITAL = rf"[^\W\d_{''.join(c for c in map(chr, range(0x2000)) if c.islower())}]"
+_PART = rf"(?!(?:{_OPENERS})\b){_CAPITAL}[^\W\d_]*(?:['’]{_CAPITAL}[^\W\d_]+)*"
+# Parts, initials and particles, as many as there are; the last is a part or an initial.
+_NAME = re.compile(rf"(?:{_CAPITAL}\.[ -]?|(?:{PARTICLES})[ -]|d['’]|{_PART}[ -])*{_PART}")
+_NAME_PART = re.compile(_PART)
+_TITLE = re.compile(rf"\b(?:(?:{TITLES})\b\.? )+")
+_BEFORE_MORE = re.compile(rf"\b{_CAPITAL}[^\W\d_]+(?=[ -])")
 _LOCAL = re.compile(r"[\w.+%-]+$")
 _DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
 _NUMBER = re.compile(r"(?<![\w.])(?:\+|\()?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w]|\.[0-9])")
@@ -105,6 +130,8 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
         names = _NAME_LIST.get(entity)
         if names:
             return names[permute([names.index(entity)], [len(names)], key, tweak)[0]]
+        if len(entity) == 1:
+            return scramble(entity, key, tweak)
         # The last letter stays, as it often tells the gender.
         return scramble(entity[:-1], key, tweak) + entity[-1]
     if kind == "ip":
@@ -121,11 +148,28 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     return scramble(entity, key, tweak)
 
 
+def _names(text: str) -> Iterator[tuple[int, int, str]]:
+    """Each part of a name, wherever the text has it again; initials only within the name."""
+    starts = [m.end() for m in _TITLE.finditer(text)]
+    given = {m.start() for m in _BEFORE_MORE.finditer(text) if m[0] in _NAME_LIST}
+    people = set()
+    for start in sorted({*starts, *given}):
+        name = _NAME.match(text, start)
+        parts = list(_NAME_PART.finditer(text, start, name.end())) if name else []
+        if len(parts) < 2 and start in given and start not in starts:
+            continue
+        people |= {p[0] for p in parts if len(p[0]) > 1}
+        yield from ((*p.span(), "name") for p in parts if len(p[0]) == 1)
+    if people:
+        longest_first = sorted(people, key=lambda p: (-len(p), p))
+        yield from ((*m.span(), "name") for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, longest_first))})\b", text))
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     """Personal data of one text as (start, end, kind), by start and without overlaps.
 
     Kinds: email, phone, card (13 to 19 digits in a row, or in blocks), ip, and name (each part of a
-    name that follows a form of address, wherever the text has it again).
+    name that follows a form of address, or that begins with a common given name and goes on).
     """
     if not text:
         return []
@@ -147,10 +191,9 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
             found.append((*m.span(), "card"))
         elif value[0] in "+(" or (len(value) > digits and not _DATE.fullmatch(value)):
             found.append((*m.span(), "phone"))
-    people = {part for m in _NAME.finditer(text) for part in re.split("[ -]", m[1]) if len(part) > 1}
-    if people:
-        found += [(*m.span(), "name") for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(people)))})\b", text)]
-    found.sort()
+    found += set(_names(text))
+    # Of those that begin together the longest counts: an address is more than the number that opens it.
+    found.sort(key=lambda f: (f[0], -f[1]))
     return [f for i, f in enumerate(found) if not i or f[0] >= max(e for _, e, _ in found[:i][-8:])]
 
 

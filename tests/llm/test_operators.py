@@ -294,6 +294,28 @@ def test_surrogates_are_distinct_and_keep_their_form(docs, spark):
     assert surrogates.replace_personal_data(docs, "k").count() == docs.count()
 
 
+def found_in(text):
+    return [(text[a:b], kind) for a, b, kind in surrogates.find_entities(text)]
+
+
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        # People made up for the test.
+        ("Maria Lindner kam", "Maria Lindner"),
+        ("then Mr J. Smith left", "J Smith"),
+        ("Señor Juan Carlos García Márquez dijo", "Juan Carlos García Márquez"),
+        ("Herr Ludwig van Beethoven ging. Beethoven", "Ludwig Beethoven Beethoven"),
+        ("Frau Prof. Dr. Anna Köhler", "Anna Köhler"),
+        ("Thomas L. The house", "Thomas L"),
+        ("weil Maria das Buch las", ""),
+    ],
+)
+def test_names_are_found_whole(text, parts):
+    assert found_in(text) == [(p, "name") for p in parts.split()]
+    assert all(surrogates.surrogate("name", p, b"k") != p for p in parts.split() if p not in surrogates._NAME_LIST)
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     plain = surrogates.surrogate
     numbers = [f"{n:013d}" for n in range(40)]
