@@ -70,8 +70,20 @@ _TITLE = re.compile(rf"\b(?:(?:{TITLES})\b\.? )+")
 _BEFORE_MORE = re.compile(rf"\b{_CAPITAL}[^\W\d_]+(?=[ -])")
 _LOCAL = re.compile(r"[\w.+%-]+$")
 _DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
-_NUMBER = re.compile(r"(?<![\w.])(?:\+|\()?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w]|\.[0-9])")
-_ADDRESS = re.compile(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}")
+# Digits with at most two separators between them; what such a run holds is told apart below.
+_RUN = re.compile(r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){3,}")
+_BEGIN, _END = r"(?<![\w.])", r"(?![\w]|\.[0-9])"
+_ADDRESS = re.compile(rf"{_BEGIN}(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}{_END}")
+# Cards end with their grouping: in one row, 4-4-4-4 (and 3 more), 4-6-5 or 4-6-4.
+_CARD = re.compile(
+    rf"{_BEGIN}(?:[0-9]{{13,19}}|[0-9]{{4}}([ .-])(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}}\1[0-9]{{4,5}})){_END}"
+)
+_CARD_REST = re.compile(rf"[ .-][0-9]{{3}}{_END}")
+# Phone numbers whose end is known: without separators, and 3-3-4.
+_PHONE = re.compile(
+    rf"{_BEGIN}(?:\+[0-9]{{10,12}}|[0-9]{{10,11}}|(?:\+?1[ .-])?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}})(?![.-][0-9]){_END}"
+)
+_NUMBER = re.compile(rf"{_BEGIN}[+(]?[0-9](?:[ ().-]{{0,2}}[0-9]){{6,18}}{_END}")
 _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}.*|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4}")
 
 
@@ -148,6 +160,30 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     return scramble(entity, key, tweak)
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int, str]]:
+    """Addresses, cards and phone numbers; those of a fixed form first, so that no number next to them joins in."""
+    for run in _RUN.finditer(text):
+        # One character before and two after tell whether a number begins and ends here.
+        first = max(0, run.start() - 1)
+        rest = text[first : run.end() + 2]
+        for kind, pattern in (("ip", _ADDRESS), ("card", _CARD), ("phone", _PHONE), ("", _NUMBER)):
+            for m in pattern.finditer(rest):
+                (start, end), value = m.span(), m[0]
+                digits = re.sub("[^0-9]", "", value)
+                if kind == "ip" and any(int(x) > 255 for x in value.split(".")):
+                    continue
+                if kind == "card" and len(digits) == 16 and len(value) > 16 and _check_digit(digits[:-1]) != digits[-1]:
+                    more = _CARD_REST.match(rest, end)
+                    longer = digits + more[0][1:] if more else ""
+                    if more and _check_digit(longer[:-1]) == longer[-1]:
+                        end = more.end()
+                found = kind or ("card" if len(digits) >= 13 else "phone")
+                if kind or len(digits) >= 13 or value[0] in "+(" or (len(value) > len(digits) and not _DATE.fullmatch(value)):
+                    yield first + start, first + end, found
+                    # What is taken no longer counts as digits, and keeps its length.
+                    rest = rest[:start] + "\n" * (end - start) + rest[end:]
+
+
 def _names(text: str) -> Iterator[tuple[int, int, str]]:
     """Each part of a name, wherever the text has it again; initials only within the name."""
     starts = [m.end() for m in _TITLE.finditer(text)]
@@ -181,16 +217,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
         if local and domain:
             found.append((local.start(), domain.end(), "email"))
         at = text.find("@", at + 1)
-    for m in _NUMBER.finditer(text):
-        value = m[0]
-        digits = sum(c.isdigit() for c in value)
-        if _ADDRESS.fullmatch(value):
-            if all(int(x) < 256 for x in value.split(".")):
-                found.append((*m.span(), "ip"))
-        elif digits >= 13:
-            found.append((*m.span(), "card"))
-        elif value[0] in "+(" or (len(value) > digits and not _DATE.fullmatch(value)):
-            found.append((*m.span(), "phone"))
+    found += _numbers(text)
     found += set(_names(text))
     # Of those that begin together the longest counts: an address is more than the number that opens it.
     found.sort(key=lambda f: (f[0], -f[1]))

@@ -316,6 +316,15 @@ def test_names_are_found_whole(text, parts):
     assert all(surrogates.surrogate("name", p, b"k") != p for p in parts.split() if p not in surrogates._NAME_LIST)
 
 
+def test_numbers_end_where_their_form_ends():
+    # Numbers made up for the test.
+    assert found_in("8.8.8.8 12 items, 5 10.0.0.1:80") == [("8.8.8.8", "ip"), ("10.0.0.1", "ip")]
+    assert found_in("2025550143 12 items") == [("2025550143", "phone")]
+    cards = "4026083977531332 12 items, 4026 0839 7753 1332 12 items, 5 4026-0839-7753-1332"
+    assert {(surrogates.identity(k, v), k) for v, k in found_in(cards)} == {("4026083977531332", "card")}
+    assert found_in("2025550143@mail.example.com") == [("2025550143@mail.example.com", "email")]
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     plain = surrogates.surrogate
     numbers = [f"{n:013d}" for n in range(40)]
