@@ -44,6 +44,30 @@ _PLACES = [(name, {c: i for i, c in enumerate(members)}, len(members)) for name,
 RANDOM_P = 0.001
 FALSE_DISCOVERIES = 0.01
 
+# How likely language goes on from one letter to the next, as -2 ln p in base 36: a row for each letter before (the last
+# for none), a place for each next one. Means over English, German, French, Spanish, Italian, Polish and names in programs.
+_FOLLOWS = (
+    "c766da7a7a8464c7c454789b98 499b4ccb46d4ab5bf5795gce6c 4f8c5de35877cc4cf7a57efha7 "
+    "4aa82ccc4cc8b84ah87b6cbe98 8966987b799574b8a34699a7b8 5eba56bf2eg7cb4bg6875gefae "
+    "5abb3d774gc7955ai5784dbfdd 3ebb2deb4gd7994di7a66ebiae 6857477ecc866359b755a8bbe9 "
+    "3bba2fec5c9dba49fb7b5dcfbf 3a9a3a874gb8b948e7665d8gbc 4ab83aae3eb5b95afd766bdc8d "
+    "36cb3dde4gca6a45ic8a6edfag 5c65485c5daab85bdd6479dg8a b776c88c9c965396e456696cd9 "
+    "4c8b4ab96kb5db47e4966edg9b 89bcaeee8efadbaca9b90d7eee 4a873a7c4faa785ae7667aag87 "
+    "6c5b3ba74c88bb66cb536cag89 4dab3bd54ga9ba4ah5776eaf7a 6778588c79a66497g455eabbc8 "
+    "3ccd2ccf4gfcbb4bh9bdacdece 3ca94cb63eb9b75bh77b8eab7c 695948ba4gaa7d94fb939db879 "
+    "497a69ad69985664f8546b7ebb 3a9b2bb94dba986cbaa96d8d77 576567896a866675a756787cc8"
+)
+# A name changes between digits, capitals and small letters about once in eight characters, and has a mark once in ten.
+CHANGE, MARK = 1 / 8, 1 / 10
+
+
+def _letter_costs() -> list[list[float]]:
+    rows = [[math.exp(-int(c, 36) / 2) for c in row] for row in _FOLLOWS.split()]
+    return [[-math.log(p / sum(row)) for p in row] for row in rows]
+
+
+_LETTER_COSTS = _letter_costs()
+
 
 def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
@@ -85,18 +109,34 @@ def randomness(value: str) -> tuple[str, float, float] | None:
     centred = x - x.mean()
     serial = _two_sided(float((centred[1:] * centred[:-1]).sum() / max(1e-9, (centred**2).sum())) * math.sqrt(n))
     random_p = min(1.0, 3 * min(uniform, runs, serial))
-    # Language keeps to its kind of character: a digit follows a digit, a letter a letter. The number of
-    # changes between digits, capitals and small letters in language-like names is about one in eight.
-    kind = np.fromiter((0 if c.isdigit() else 1 if c.isupper() else 2 for c in body), np.int64, n)
-    changes = int((kind[1:] != kind[:-1]).sum())
-    expected = (n - 1) / 8
-    language_p = 1.0 if changes <= expected else math.exp(-(n - 1) * _divergence(changes / (n - 1), 1 / 8))
+    # Of the strings that language makes, at most one in t is t times likelier to come from chance.
+    language_p = math.exp(min(0.0, -_language_cost(body) - _random_log(body, seen)))
     return name, random_p, language_p
 
 
-def _divergence(a: float, b: float) -> float:
-    """Relative entropy of two coins; bounds the tail of a binomial count."""
-    return sum(p * math.log(p / q) for p, q in ((a, b), (1 - a, 1 - b)) if p)
+def _random_log(body: str, seen: set[str]) -> float:
+    """ln p of the string if it is drawn evenly from one of the alphabets, each as likely."""
+    return math.log(sum(float(size) ** -len(body) for _, places, size in _PLACES if seen <= places.keys()) / len(_PLACES))
+
+
+def _language_cost(body: str) -> float:
+    """-ln p of the string if it is made like language: by its letter pairs, and how often the kind of character changes."""
+    cost, kind, before = 0.0, None, 26
+    for c in body:
+        now = 0 if c.isdigit() else 1 if c.isupper() else 2 if c.islower() else 3
+        if now == 3:
+            # One of the marks + / _ -, after which any kind may follow.
+            cost, kind, before = cost - math.log(MARK / 4), None, 26
+            continue
+        cost -= math.log((1 - MARK) * (1 / 3 if kind is None else 1 - CHANGE if now == kind else CHANGE / 2))
+        if now:
+            letter = ord(c.lower()) - 97
+            cost += _LETTER_COSTS[before][letter]
+            before = letter
+        else:
+            cost, before = cost + math.log(10), 26
+        kind = now
+    return cost
 
 
 def random_strings(text: str) -> list[tuple[int, int]]:

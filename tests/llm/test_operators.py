@@ -210,6 +210,15 @@ def test_secrets_by_format_and_by_randomness(docs):
     assert secrets._masked(text, "[secret]").count("[secret]") == 3
 
 
+@pytest.mark.parametrize(("name", "alphabet"), secrets.ALPHABETS)
+def test_random_strings_are_found_in_each_alphabet(name, alphabet):
+    rnd = random.Random(6)
+    for length in (20, 32):
+        # Keys made up for the test.
+        keys = ["".join(rnd.choices(alphabet, k=length)) for _ in range(300)]
+        assert sum(secrets.random_strings(f"a {k} b") == [(2, 2 + length)] for k in keys) >= 280
+
+
 def test_word_ids_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     fast, rnd = tokenizing.WordEncoder(path), random.Random(5)
