@@ -2,9 +2,9 @@
 
 A window as long as an item can only be as similar as asked if it holds one of the item's
 five-word shingles. So windows are laid where such a shingle stands in a document, in line with the
-item. Equal windows are looked at once. Their SimHash is cut into one block more than the bits that
-may differ, so at least one block of a near fingerprint is equal and an equality join on blocks
-finds every item within the radius. What it finds is then compared exactly, shingle by shingle.
+item. Equal windows are looked at once. The SimHash of each is held against those of all items of its
+length, which finds every item within the radius. (Blocks of so few bits as this radius leaves would
+be equal by chance and save nothing.) What is found is then compared exactly, shingle by shingle.
 
 Everything is built-in Spark expressions.
 """
@@ -18,8 +18,8 @@ from fieldlens.llm.common import checkpointed, small
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-# Windows that are similar enough differ in a word or two, which flips 5 to 8 bits on average.
-RADIUS = 15
+# Windows that are just similar enough differ in 5 to 7 bits on average, and in 21 at most among 7,500 of 30 to 300 words.
+RADIUS = 24
 
 
 def terms(text: Column | str) -> Column:
@@ -55,17 +55,6 @@ def _simhash(df: DataFrame) -> DataFrame:
     return df.withColumn("fp", F.aggregate(F.sequence(F.lit(0), F.lit(63)), zero, lambda a, i: a.bitwiseOR(bit(i)))).drop("_h")
 
 
-def _blocks(radius: int) -> Column:
-    """``fp`` cut into radius + 1 blocks: array of (number, value)."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(
-        *(
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fp", a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value"))
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
-        )
-    )
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """Which documents hold which benchmark items: one row for each such pair, with the best place.
 
@@ -91,15 +80,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MI
 
     looked_at = _simhash(windows.groupBy("window", "length").agg(F.first("words").alias("words")))
     looked_at = checkpointed(looked_at.withColumn("shingles", _shingles(F.col("words"))).drop("words"))
-    filed = looked_at.select("window", "length", "fp", F.inline(_blocks(radius)))
-    index = items.select("item_id", "length", F.col("fp").alias("item_fp"), F.inline(_blocks(radius)))
-    near = filed.join(index, ["length", "block", "value"]).where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
-    pairs = near.select("window", "length", "item_id").distinct()
+    prints = items.select("item_id", "length", F.col("fp").alias("item_fp")).distinct()
+    near = looked_at.join(small(prints), "length").where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
+    pairs = near.select("window", "length", "item_id", "shingles").join(
+        small(items.select("item_id", "length", F.col("shingles").alias("item_shingles")), 100_000), ["item_id", "length"]
+    )
 
     a, b = _numbered(F.col("shingles")), _numbered(F.col("item_shingles"))
     compared = (
-        pairs.join(looked_at.select("window", "length", "shingles"), ["window", "length"])
-        .join(items.select("item_id", "length", F.col("shingles").alias("item_shingles")), ["item_id", "length"])
+        pairs.where(F.arrays_overlap("shingles", "item_shingles"))
         .select("window", "length", "item_id", a.alias("a"), b.alias("b"))
         .select("window", "length", "item_id", (F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))).alias("similarity"))
     )

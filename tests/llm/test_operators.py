@@ -210,6 +210,18 @@ def test_secrets_by_format_and_by_randomness(docs):
     assert secrets._masked(text, "[secret]").count("[secret]") == 3
 
 
+def test_an_edited_item_with_a_distant_fingerprint_is_found(spark):
+    # The last tenth of the words is changed: just similar enough, though 16 bits of the fingerprint differ.
+    rnd, words = random.Random(13019), [f"w{i}" for i in range(40)]
+    item = rnd.choices(words, k=100)
+    edited = item[:90] + rnd.choices(words, k=10)
+    docs = spark.createDataFrame([(1, " ".join(edited))], "doc_id long, text string")
+    items = spark.createDataFrame([(2, " ".join(item))], "item_id long, text string")
+    assert decontamination.find_leaks(docs, items, radius=15).count() == 0
+    found = decontamination.find_leaks(docs, items).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 2)] and found[0].similarity >= 0.8
+
+
 @pytest.mark.parametrize(("name", "alphabet"), secrets.ALPHABETS)
 def test_random_strings_are_found_in_each_alphabet(name, alphabet):
     rnd = random.Random(6)
