@@ -40,9 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark, also those without an id."""
+    """Drop documents that hold an item of the benchmark; neither needs an id."""
     keyed = docs.withColumn("_row", row_key())
-    found = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    items = read_table(spark, root, "benchmark").select(F.xxhash64("text").alias("item_id"), "text")
+    found = find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), items)
     leaks = checkpointed(found.select(F.col("doc_id").alias("_row")).distinct())
     return keyed.join(small(leaks), "_row", "left_anti").select(docs.columns)
 

@@ -16,8 +16,8 @@ def prose(seed: int, n: int = 120) -> str:
 
 @pytest.fixture()
 def root(spark, scratch_dir):
-    item = " ".join(prose(500).split()[:30])
-    spark.createDataFrame([(1, item), (None, None)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    item, unnamed = (" ".join(prose(n).split()[:30]) for n in (500, 501))
+    spark.createDataFrame([(1, item), (None, unnamed), (None, None)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     spark.createDataFrame([(i, 1) for i in range(6)], "doc_id bigint, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
     return scratch_dir
 
@@ -38,7 +38,7 @@ def test_one_document_of_each_group_stays(spark, root):
 
 def test_only_texts_with_a_benchmark_item_go(spark, root):
     leak = f"{prose(10)} {' '.join(prose(500).split()[:30])} {prose(11)}"
-    rows = [(1, leak), (1, prose(1)), (None, leak), (None, prose(2)), (4, None), (5, "")]
+    rows = [(1, leak), (1, prose(1)), (None, leak), (None, prose(2)), (4, None), (5, ""), (6, prose(501))]
     docs = spark.createDataFrame([(*r, "en") for r in rows], DOCS)
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, root)
     assert texts(kept) == sorted([(False, 1, prose(1)), (True, 0, prose(2)), (False, 4, ""), (False, 5, "")])
