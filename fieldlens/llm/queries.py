@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from fieldlens.llm.common import new_folder, read_table
 from fieldlens.llm.decontamination import find_leaks
+from fieldlens.llm.filter_audit import TEXT_FILTERS, audit_filters, judge_texts
 from fieldlens.llm.near_duplicates import near_duplicates
 from fieldlens.llm.packing import pack_documents
 from fieldlens.llm.quality_classifier import score_quality, train_quality
 from fieldlens.llm.quality_rules import quality_rules
 from fieldlens.llm.secrets import scan_secrets
 from fieldlens.llm.sharding import shard_by_bytes
+from fieldlens.llm.source_divergence import source_divergence
 from fieldlens.llm.surrogates import replace_personal_data
 from fieldlens.llm.warc import read_warc, write_warc
 
@@ -126,3 +128,21 @@ def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame
     """
     key = spark.conf.get("spark.fieldlens.surrogateKey", "not a secret")
     return replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def filter_cascades(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters, A to E, remove per language in each order of running them, with the good and toxic texts among it."""
+    marks = {"good_lost": "quality", "toxic_lost": "toxic"}
+    labels = read_table(spark, root, "labels").select("doc_id", *(F.col(c).alias(name) for name, c in marks.items()))
+    judged = judge_texts(read_table(spark, root, "documents"), F.col("lang"), labels, list(marks))
+    letters = dict(zip((*TEXT_FILTERS, "copied"), "ABCDE"))
+    steps = audit_filters(judged.withColumnsRenamed(letters), list(letters.values()), list(marks))
+    return steps.select(
+        "part", F.array_join("filter_order", "").alias("filter_order"), "step",
+        "kept", "removed", "redundant", "unique_fails", *marks, "shapley",
+    )
+
+
+def source_term_use(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's use of terms is from each other source's, and the terms it uses most above its language."""
+    return source_divergence(read_table(spark, root, "documents"))
