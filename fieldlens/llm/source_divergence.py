@@ -27,8 +27,8 @@ PRIOR = 5
 TOP_TERMS = 50
 # Terms that a task holds before it hands its counts on.
 MOST_HELD = 1_000_000
-# Cells (terms times sources) that are compared at once.
-BLOCK_CELLS = 1 << 21
+# Cells (terms times sources) that are compared at once: at least, and at most where there are many sources.
+LEAST_CELLS, MOST_CELLS = 1 << 16, 1 << 22
 
 _COUNTS = "lang string, source string, term string, documents bigint, occurrences bigint"
 # Letters in lower case, all that separates terms as a space; bytes of other than ASCII characters stay.
@@ -117,27 +117,23 @@ def source_divergence(
     counts = docs.select(filled("lang"), filled("source"), filled("text")).mapInArrow(_count_terms, _COUNTS)
     counts = stored(counts.withColumn("digest", digest(F.col("term"))), "terms")
     terms = counts.where("term is not null")
-    sums = F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")
+    lang_sums = F.sum("documents").alias("lang_documents"), F.sum("occurrences").alias("lang_occurrences")
 
-    by_digest = stored(terms.groupBy("lang", "source", "digest").agg(*sums), "digests")
     # Terms that share a digest have at least as many documents together, so none is missed here.
-    frequent = stored(
-        by_digest.groupBy("lang", "digest").agg(F.sum("documents").alias("n")).where(F.col("n") >= least_documents)
-        .select("digest").distinct(), "frequent",
-    )
-    texts = stored(
-        terms.join(small(frequent), "digest").groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "texts"
-    )
+    frequent = stored(terms.groupBy("lang", "digest").agg(*lang_sums).where(F.col("lang_documents") >= least_documents), "frequent")
+    digests = checkpointed(frequent.select("digest").distinct())
+    texts = terms.join(small(digests), "digest").groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
+    texts = stored(texts, "texts")
     shared = checkpointed(texts.where("term < last").select("digest"))
-    split = terms.join(small(shared), "digest").groupBy("lang", "source", "digest", "term").agg(*sums)
-    whole = by_digest.join(small(frequent), "digest", "left_semi").join(small(shared), "digest", "left_anti")
-    used = whole.withColumn("term", F.lit(None).cast("string")).unionByName(split)
 
-    of_lang = Window.partitionBy("lang", "digest", "term")
+    alone = checkpointed(frequent.join(small(shared), "digest", "left_anti"))
+    by_digest = terms.drop("term").join(small(alone), ["lang", "digest"]).withColumn("term", F.lit(None).cast("string"))
+    by_text = terms.join(small(shared), "digest")
+    of_lang = by_text.groupBy("lang", "digest", "term").agg(*lang_sums).where(F.col("lang_documents") >= least_documents)
+    by_text = by_text.join(small(checkpointed(of_lang)), ["lang", "digest", "term"])
     kept = stored(
-        used.withColumn("lang_documents", F.sum("documents").over(of_lang))
-        .withColumn("lang_occurrences", F.sum("occurrences").over(of_lang))
-        .where(F.col("lang_documents") >= least_documents), "kept",
+        by_digest.unionByName(by_text).groupBy("lang", "source", "digest", "term", "lang_occurrences").agg(F.sum("occurrences").alias("occurrences")),
+        "kept",
     )
 
     # Sources and languages with their totals; all of them, whether they use a kept term or not.
@@ -151,9 +147,11 @@ def source_divergence(
     lang_share = _share(F.col("lang_occurrences"), F.col("lang_total"), F.col("terms"))
     shares = kept.join(small(sources), ["lang", "source"]).withColumn("share", share)
 
-    # Pairs: a language's terms are dealt into blocks, in each of which all sources meet.
-    blocks = F.ceil(F.col("terms") * F.col("sources") / BLOCK_CELLS)
-    cells = shares.select(
+    # Pairs: a language's terms are dealt into blocks, in each of which all sources meet. A block gives a row per
+    # pair, so it should hold several times as many cells.
+    cells = F.least(F.lit(MOST_CELLS), F.greatest(F.lit(LEAST_CELLS), 16 * F.col("sources") * F.col("sources")))
+    blocks = F.ceil(F.col("terms") * F.col("sources") / cells)
+    present = shares.select(
         "lang", "source", "share", F.lit(True).alias("used"), "digest", "term", F.pmod(F.xxhash64("digest", "term"), blocks).alias("block")
     )
     lacking = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))).otherwise(0)
@@ -161,7 +159,7 @@ def source_divergence(
         "lang", "source", lacking.alias("share"), F.lit(False).alias("used"), F.lit(0).cast("bigint").alias("digest"), F.lit(None).cast("string").alias("term"),
         F.explode(F.sequence(F.lit(0), F.greatest(blocks, F.lit(1)) - 1)).alias("block"),
     )
-    compared = cells.unionByName(bases).groupBy("lang", "block").applyInPandas(_differences, "lang string, source string, item string, value bigint")
+    compared = present.unionByName(bases).groupBy("lang", "block").applyInPandas(_differences, "lang string, source string, item string, value bigint")
     pairs = compared.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
     # Terms: ties with the last rank stay until their text decides.

@@ -54,7 +54,7 @@ def rows():
 # With few digests, most terms share theirs with another.
 @pytest.mark.parametrize("digests", [None, 7])
 def test_divergence_matches_a_plain_count(spark, rows, digests, monkeypatch):
-    monkeypatch.setattr(source_divergence, "BLOCK_CELLS", 30)
+    monkeypatch.setattr(source_divergence, "MOST_CELLS", 30)
     docs = spark.createDataFrame([(*r, 1, "clash") for r in rows], "text string, lang string, source string, digest int, term string").repartition(3)
     digest = F.xxhash64 if digests is None else lambda term: F.pmod(F.xxhash64(term), F.lit(digests))
     found = diverging(docs, least_documents=10, top_terms=4, digest=digest)
