@@ -23,6 +23,7 @@ from fieldlens.llm.secrets import scan_secrets
 from fieldlens.llm.sharding import shard_by_bytes
 from fieldlens.llm.source_divergence import source_divergence
 from fieldlens.llm.surrogates import replace_personal_data
+from fieldlens.llm.toxicity import score_toxicity, train_toxicity
 from fieldlens.llm.warc import read_warc, write_warc
 
 
@@ -109,18 +110,31 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# A text counts as good from this probability on.
-GOOD_FROM = 0.3
+# A text counts as good, or as toxic, from this probability on.
+GOOD_FROM, TOXIC_FROM = 0.3, 0.5
+
+
+def _held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
 
 
 def learned_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's learned quality score; a fifth of the documents is held out from learning."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
-    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+    held_out = _held_out()
     scored = score_quality(docs.select("doc_id", "text"), train_quality(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
+def learned_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score; a fifth of the documents is held out from learning."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = _held_out()
+    scored = score_toxicity(docs.select("doc_id", "text"), train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates for its personal data.
 
