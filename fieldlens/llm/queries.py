@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,9 +139,10 @@ def learned_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates for its personal data.
 
-    The key comes from the session's ``spark.fieldlens.surrogateKey``; set a secret one to publish the texts.
+    The key comes from the session's ``spark.fieldlens.surrogateKey``; set a secret one to get the same surrogates
+    in every run. Without it each run draws its own, which nobody keeps.
     """
-    key = spark.conf.get("spark.fieldlens.surrogateKey", "not a secret")
+    key = spark.conf.get("spark.fieldlens.surrogateKey", None) or secrets.token_hex(32)
     return replace_personal_data(read_table(spark, root, "documents").select("doc_id", "text"), key)
 
 

@@ -116,7 +116,9 @@ def randomness(value: str) -> tuple[str, float, float] | None:
 
 def _random_log(body: str, seen: set[str]) -> float:
     """ln p of the string if it is drawn evenly from one of the alphabets, each as likely."""
-    return math.log(sum(float(size) ** -len(body) for _, places, size in _PLACES if seen <= places.keys()) / len(_PLACES))
+    logs = [-len(body) * math.log(size) for _, places, size in _PLACES if seen <= places.keys()]
+    # Relative to the likeliest alphabet, as the chances of long strings are too small for a number.
+    return max(logs) + math.log(sum(math.exp(p - max(logs)) for p in logs) / len(_PLACES))
 
 
 def _language_cost(body: str) -> float:

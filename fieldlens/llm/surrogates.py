@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from fieldlens.llm.common import checkpointed
 
 ROUNDS = 6
+MOST_DRAWS = 20
 DIGITS = "0123456789"
 # Vowels, then consonants, of each script.
 LETTERS = (
@@ -66,6 +68,9 @@ _PART = rf"(?!(?:{_OPENERS})\b){_CAPITAL}[^\W\d_]*(?:['’]{_CAPITAL}[^\W\d_]+)*
 # Parts, initials and particles, as many as there are; the last is a part or an initial.
 _NAME = re.compile(rf"(?:{_CAPITAL}\.[ -]?|(?:{PARTICLES})[ -]|d['’]|{_PART}[ -])*{_PART}")
 _NAME_PART = re.compile(_PART)
+# Letters, with apostrophes between them.
+_WORD = re.compile(r"\b[^\W\d_]+(?:['’][^\W\d_]+)*\b")
+_APOSTROPHE = re.compile("['’]")
 _TITLE = re.compile(rf"\b(?:(?:{TITLES})\b\.? )+")
 _BEFORE_MORE = re.compile(rf"\b{_CAPITAL}[^\W\d_]+(?=[ -])")
 _LOCAL = re.compile(r"[\w.+%-]+$")
@@ -135,15 +140,31 @@ def identity(kind: str, value: str) -> str:
     return value.lower() if kind == "email" else value
 
 
+@cache
+def _ring(members: str | tuple[str, ...], key: bytes, tweak: str) -> dict[str, str]:
+    """Each member's follower in a keyed order of all: none keeps its place, and one pair gives away no other."""
+    order = sorted(members, key=lambda m: _draw(key, tweak, m))
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of an ``identity``; each ``attempt`` gives another."""
+    """The replacement of an ``identity``, another value of its form; each ``attempt`` gives another.
+
+    Only a value without any letter or digit of a known script stays as it is.
+    """
     tweak = f"{kind}{attempt or ''}"
+    if kind == "name" and entity in _NAME_LIST:
+        return _ring(_NAME_LIST[entity], key, tweak)[entity]
+    if kind == "name" and len(entity) == 1:
+        follower = _ring(_CLASS.get(entity.lower(), entity.lower()), key, tweak)[entity.lower()]
+        return follower.upper() if entity.isupper() else follower
+    # A short value may be drawn for itself; then it is drawn again.
+    draws = (_drawn(kind, entity, key, tweak + "'" * again) for again in range(MOST_DRAWS))
+    return next((new for new in draws if new != entity), entity)
+
+
+def _drawn(kind: str, entity: str, key: bytes, tweak: str) -> str:
     if kind == "name":
-        names = _NAME_LIST.get(entity)
-        if names:
-            return names[permute([names.index(entity)], [len(names)], key, tweak)[0]]
-        if len(entity) == 1:
-            return scramble(entity, key, tweak)
         # The last letter stays, as it often tells the gender.
         return scramble(entity[:-1], key, tweak) + entity[-1]
     if kind == "ip":
@@ -188,17 +209,28 @@ def _names(text: str) -> Iterator[tuple[int, int, str]]:
     """Each part of a name, wherever the text has it again; initials only within the name."""
     starts = [m.end() for m in _TITLE.finditer(text)]
     given = {m.start() for m in _BEFORE_MORE.finditer(text) if m[0] in _NAME_LIST}
-    people = set()
+    people, until = set(), 0
     for start in sorted({*starts, *given}):
+        # A name that begins within another is part of it.
+        if start < until:
+            continue
         name = _NAME.match(text, start)
         parts = list(_NAME_PART.finditer(text, start, name.end())) if name else []
         if len(parts) < 2 and start in given and start not in starts:
             continue
+        until = name.end() if name else start
         people |= {p[0] for p in parts if len(p[0]) > 1}
         yield from ((*p.span(), "name") for p in parts if len(p[0]) == 1)
-    if people:
-        longest_first = sorted(people, key=lambda p: (-len(p), p))
-        yield from ((*m.span(), "name") for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, longest_first))})\b", text))
+    for word in _WORD.finditer(text) if people else ():
+        # A word with apostrophes may hold a name: the longest from each piece on counts.
+        cuts = [word.start(), *(m.end() for m in _APOSTROPHE.finditer(text, *word.span())), word.end() + 1]
+        i = 0
+        while i < len(cuts) - 1:
+            ends = (j for j in range(len(cuts) - 1, i, -1) if text[cuts[i] : cuts[j] - 1] in people)
+            j = next(ends, None)
+            if j:
+                yield cuts[i], cuts[j] - 1, "name"
+            i = j or i + 1
 
 
 def find_entities(text: str | None) -> list[tuple[int, int, str]]:
@@ -221,7 +253,12 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     found += set(_names(text))
     # Of those that begin together the longest counts: an address is more than the number that opens it.
     found.sort(key=lambda f: (f[0], -f[1]))
-    return [f for i, f in enumerate(found) if not i or f[0] >= max(e for _, e, _ in found[:i][-8:])]
+    apart, until = [], 0
+    for entity in found:
+        if entity[0] >= until:
+            apart.append(entity)
+            until = entity[1]
+    return apart
 
 
 def _dressed(value: str, kind: str, replacement: str) -> str:

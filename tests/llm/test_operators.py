@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -231,6 +232,20 @@ def test_random_strings_are_found_in_each_alphabet(name, alphabet):
         assert sum(secrets.random_strings(f"a {k} b") == [(2, 2 + length)] for k in keys) >= 280
 
 
+@pytest.mark.parametrize("length", [200, 50_000])
+@pytest.mark.parametrize(("name", "alphabet"), secrets.ALPHABETS)
+def test_long_random_strings_are_found(name, alphabet, length):
+    key = "".join(random.Random(length).choices(alphabet, k=length))
+    found = secrets.find_secrets(f"a {key} b")
+    assert found[0][1:] == (2, 2 + length)
+
+
+def test_long_addresses_are_no_secrets():
+    # A web address made up for the test.
+    address = "https://shop.example.com/" + "/".join(["garden-tools", "spring-offers-2024", "wooden_handle"] * 8)
+    assert len(address) > 280 and secrets.find_secrets(f"see {address} now") == []
+
+
 def test_word_ids_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     fast, rnd = tokenizing.WordEncoder(path), random.Random(5)
@@ -346,6 +361,37 @@ def test_numbers_end_where_their_form_ends():
     assert found_in("2025550143@mail.example.com") == [("2025550143@mail.example.com", "email")]
 
 
+def test_no_original_value_is_left():
+    """Mentions inside others, and names from the lists, under many keys; all made up for the test."""
+    rnd = random.Random(3)
+    names = [*surrogates.GIVEN_NAMES[0][:20], *surrogates.GIVEN_NAMES[3], "Li", "Bo", "Köhler"]
+    for i in range(200):
+        nested = "".join(f"{rnd.randrange(10**10):010d}." for _ in range(rnd.randint(1, 14))) + "x@mail.example.com"
+        name, phone = f"{rnd.choice(names)}", f"+49 {rnd.randrange(10**9):09d}"
+        text = f"Frau {name} A. schrieb an {nested} und {phone}, {name}'s 10.0.0.{i}"
+        found = surrogates.find_entities(text)
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+        assert {name, "A", phone, f"10.0.0.{i}"} < {text[a:b] for a, b, _ in found}
+        for a, b, kind in found:
+            entity = surrogates.identity(kind, text[a:b])
+            new = surrogates.surrogate(kind, entity, str(i).encode())
+            assert new != entity and len(surrogates._dressed(text[a:b], kind, new)) > 0
+
+
+def test_names_keep_apart_under_every_key():
+    for members in surrogates.GIVEN_NAMES:
+        for i in range(300):
+            drawn = [surrogates.surrogate("name", n, b"%d" % i) for n in members]
+            assert sorted(drawn) == sorted(members) and all(a != b for a, b in zip(drawn, members))
+
+
+def test_a_long_directory_is_searched_in_linear_time():
+    people = " ".join(f"Maria {a}{b}son" for a in "BCDFGHKLMN" for b in prose(4, 2000).lower().split())
+    start = time.process_time()
+    assert len(surrogates.find_entities(people)) == 2 * 20_000
+    assert time.process_time() - start < 20
+
+
 def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     plain = surrogates.surrogate
     numbers = [f"{n:013d}" for n in range(40)]
