@@ -64,19 +64,19 @@ def unarmour(c: Column | str) -> Column:
     return F.when(trimmed.rlike(r'^="(?s:.*)"$'), F.regexp_extract(trimmed, r'^="((?s:.*))"$', 1)).otherwise(c)
 
 
-def to_number(c: Column | str) -> Column:
-    """The trimmed cell as an exact decimal, or 0 when it is no number or too large for one.
+def to_number(c: Column | str, kind: str = NUMBER_TYPE) -> Column:
+    """The trimmed cell as an exact decimal of type ``kind``, rounded once; 0 when it is no number or too large.
 
     Thousands separators, ``NaN``, ``n/a``, blanks and nulls all give 0, like a
     coercing numeric parse of the export.
     """
     t = strip_space(c)
-    return F.coalesce(F.when(t.rlike(NUMBER_PATTERN), t.try_cast(NUMBER_TYPE)), F.lit(0).cast(NUMBER_TYPE))
+    return F.coalesce(F.when(t.rlike(NUMBER_PATTERN), t.try_cast(kind)), F.lit(0).cast(kind))
 
 
 def to_money(c: Column | str) -> Column:
     """A money cell as ``decimal(18,2)`` (sums stay exact whatever the partitioning); 0 if too large."""
-    return F.coalesce(to_number(c).try_cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE))
+    return to_number(c, MONEY_TYPE)
 
 
 def to_amount(c: Column | str) -> Column:

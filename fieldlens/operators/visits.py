@@ -7,7 +7,7 @@ it is productive when that sum is positive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.columns import MONEY_TYPE, label_blank
@@ -17,15 +17,16 @@ from fieldlens.sources.ingest import file_order
 FIRST_LINE_ATTRIBUTES = ("period", "zone", "region", "outlet_type", "rep", "rep_level", "reason_category", "reason")
 
 
-def build_visits(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+def build_visits(lines: DataFrame, more: tuple[str, ...] = (), totals: dict[str, Column] | None = None) -> DataFrame:
     """One row per non-null order number of the (in-scope, cleaned) order lines.
 
     ``min_by`` over the file order is a partial aggregate, so a visit's lines
     are combined on the map side before the shuffle on order number. Each
     attribute has its own ``min_by``, so a report that uses only some of them
     lets Catalyst drop the others from the aggregate, the shuffle and the scan.
-    ``more`` names further columns to take from the first line.
+    ``more`` names further columns to take from the first line, ``totals`` further aggregates over all lines.
     """
+    totals = totals or {}
     o = file_order()
     agg = (
         lines.filter(F.col("order_no").isNotNull())
@@ -36,11 +37,12 @@ def build_visits(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
             F.min_by("order_date", F.when(F.col("order_date").isNotNull(), o)).alias("visit_date"),
             F.sum("net").cast(MONEY_TYPE).alias("net"),
             F.count_if(F.col("product") != "").alias("lines"),
+            *[c.alias(name) for name, c in totals.items()],
         )
     )
     return agg.select(
         "order_no", "period", "visit_date", "zone", "region", "outlet_id", "outlet_type", "rep", "rep_level",
-        "net", "lines", (F.col("net") > 0).alias("productive"), "reason_category", "reason", *more,
+        "net", "lines", (F.col("net") > 0).alias("productive"), "reason_category", "reason", *more, *totals,
     )
 
 

@@ -1,8 +1,9 @@
 """One function per report: ``report(spark, root) -> DataFrame``.
 
 ``root`` is a folder holding the raw exports (one Parquet dataset per kind).
-Each function builds a lazy plan over the cleaned tables; nothing runs until
-the caller acts on the result.
+Each function builds a plan over the cleaned tables. Most run when the caller
+acts on the result; those that store tables or rank a growing report run jobs
+at once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from fieldlens.operators import (
     assortment,
     category,
     coverage,
+    distributor_history,
     distributors,
     hierarchy,
     matching,
@@ -113,11 +115,13 @@ def dedupe_order_exports(spark: SparkSession, root: str) -> DataFrame:
 # Visit and product-line grains -------------------------------------------
 
 def build_visits(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).visits
+    """The visits, written as a table by month for the reports that share them."""
+    return _written(_e(spark, root).visits, "visits", "period")
 
 
 def build_product_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _e(spark, root).product_lines
+    """The product lines, written as a table by month for the category reports."""
+    return _written(_e(spark, root).product_lines, "product_lines", "period")
 
 
 # Headline and trend -------------------------------------------------------
@@ -452,6 +456,11 @@ def rep_export_coverage(spark: SparkSession, root: str) -> DataFrame:
     return matching.rep_export_coverage(e.staff, e.visits, e.productivity, e.upc, e.sku_lines)
 
 
+def distributor_at_visit(spark: SparkSession, root: str) -> DataFrame:
+    e = _e(spark, root)
+    return distributor_history.distributor_at_visit(_visits(e.scoped_lines, more=("beat",)), e.sku_lines, e.beats)
+
+
 # Approximate reach ----------------------------------------------------------
 
 def approx_zone_month_reach(spark: SparkSession, root: str) -> DataFrame:

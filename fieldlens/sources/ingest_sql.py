@@ -24,16 +24,16 @@ def label(expr: str, text: str) -> str:
     return f"CASE WHEN {expr} = '' THEN '{text}' ELSE {expr} END"
 
 
-def num(c: str) -> str:
+def num(c: str, kind: str = "DECIMAL(38,6)") -> str:
     t = trim_ws(c)
     return (
         f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
-        f"THEN CAST({t} AS DECIMAL(38,6)) ELSE CAST(0 AS DECIMAL(38,6)) END"
+        f"THEN CAST({t} AS {kind}) ELSE CAST(0 AS {kind}) END"
     )
 
 
 def money(c: str) -> str:
-    return f"CAST({num(c)} AS DECIMAL(18,2))"
+    return num(c, "DECIMAL(18,2)")
 
 
 def amount(c: str) -> str:

@@ -5,6 +5,11 @@ A change log is a Parquet table with one folder per micro-batch
 replayed after a failure rewrites the same rows, and the current value of a key
 is its row from the highest batch. Spark's state store (checkpointed with the
 query) holds the running aggregates; the log is what readers see.
+
+Compaction folds a log into a snapshot: the current row of each key up to some
+batch. Readers take the snapshot and the batches after it, so that reading costs
+the same however long a stream has run. A snapshot counts from the moment it is
+entered in a small table, as one file; a compaction that fails leaves no entry.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,6 +55,11 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+# Batches after which a stream folds its logs into snapshots.
+COMPACT_EVERY = 50
+_SNAPSHOT = "upto bigint, folder string"
+
+
 class ChangeLog:
     """Rows written per micro-batch; the latest row per key is the current value."""
 
@@ -57,6 +67,7 @@ class ChangeLog:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._snapshots = f"{path.rstrip('/')}-snapshots"
         # An empty seed folder makes the table readable before the first batch.
         spark.createDataFrame([], schema).write.mode("ignore").parquet(posixpath.join(path, "batch_id=-1"))
 
@@ -73,11 +84,49 @@ class ChangeLog:
         df = df.withColumn("batch_id", F.col("batch_id").cast("long"))
         return df if upto is None else df.filter(F.col("batch_id") <= upto)
 
-    def latest(self, keys: list[str], upto: int | None = None) -> DataFrame:
-        """The row of the highest batch for each key (a partial aggregate per key)."""
+    def _snapshot(self, upto: int | None) -> Row | None:
+        """The entry (``upto``, ``folder``) of the last snapshot, of those up to a batch if one is given."""
+        entries = posixpath.join(self._snapshots, "entries")
+        # An empty table makes the entries readable before there are any.
+        self.spark.createDataFrame([], _SNAPSHOT).write.mode("ignore").parquet(entries)
+        known = self.spark.read.schema(_SNAPSHOT).parquet(entries)
+        return known.where(F.lit(True) if upto is None else F.col("upto") <= upto).orderBy(F.desc("upto"), "folder").first()
+
+    def latest(self, keys: list[str], upto: int | None = None, history: bool = False) -> DataFrame:
+        """The row of the highest batch for each key (a partial aggregate per key).
+
+        With ``history``, ``versions`` and ``last_batch`` tell how many batches had the key and which was the last.
+        """
         values = [c for c in self.schema.fieldNames() if c not in keys]
-        g = self.read(upto).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-        return g.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        rows, snapshot = self.read(upto).withColumn("versions", F.lit(1).cast("bigint")), self._snapshot(upto)
+        if snapshot:
+            # The filter is on the folders' batch number: earlier batches are not read.
+            folded = self.spark.read.parquet(posixpath.join(self._snapshots, snapshot.folder))
+            rows = rows.where(F.col("batch_id") > snapshot.upto).unionByName(folded.withColumnRenamed("last_batch", "batch_id"))
+        found = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), "batch_id").alias("_v"), F.sum("versions").alias("versions"), F.max("batch_id").alias("last_batch")
+        )
+        return found.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], *(["versions", "last_batch"] if history else []))
+
+    def compact_at_times(self, keys: list[str], batch_id: int) -> None:
+        """Called after each batch: every ``COMPACT_EVERY`` batches those before it become a snapshot."""
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            self.compact(keys, upto=batch_id - 1)
+
+    def compact(self, keys: list[str], upto: int | None = None) -> None:
+        """Fold the batches up to ``upto`` into a snapshot; by default all but the last, which may still be written.
+
+        Their folders are no longer read and may be removed by the log's owner.
+        """
+        if upto is None:
+            upto = self.read().agg(F.max("batch_id")).first()[0]
+            if upto is None or upto < 1:
+                return
+            upto -= 1
+        folder = f"upto-{upto}-{uuid.uuid4().hex[:12]}"
+        self.latest(keys, upto, history=True).write.parquet(posixpath.join(self._snapshots, folder))
+        entry = self.spark.createDataFrame([(upto, folder)], _SNAPSHOT).coalesce(1)
+        entry.write.mode("append").parquet(posixpath.join(self._snapshots, "entries"))
 
 
 def table_files(spark: SparkSession, path: str) -> tuple[str, str]:

@@ -61,6 +61,7 @@ def start_overlap_stream(
         examples = [r["order_no"] for r in fresh.select("order_no").limit(sample).collect()]
         if examples:
             log.warning("order numbers now in more than one export file (batch %s), e.g. %s", batch_id, examples)
+        files_log.compact_at_times(["order_no"], batch_id)
 
     writer = (
         per_order.writeStream.outputMode("update")

@@ -88,6 +88,8 @@ def start_rfm_stream(
         cleaned = clean_sku_lines(current)
         shops = _flat_activity(cleaned.join(touched, "shop", "left_semi"))
         shops_log.write(shops, batch_id)
+        lines_log.compact_at_times(DATA_COLUMNS, batch_id)
+        shops_log.compact_at_times(["shop"], batch_id)
 
     writer = (
         firsts.writeStream.outputMode("update")

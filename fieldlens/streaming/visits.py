@@ -97,6 +97,7 @@ def start_visits_stream(
             .agg(F.sum("tc").alias("tc"), F.sum("pc").alias("pc"), F.sum("net").cast("decimal(28,2)").alias("net"))
         )
         deltas_log.write(delta, batch_id)
+        visits_log.compact_at_times(["order_no"], batch_id)
 
     writer = (
         visits.writeStream.outputMode("update")

@@ -14,12 +14,12 @@ def test_clean_text_strips_unicode_space_and_keeps_inner(spark):
 
 
 def test_to_number_reads_plain_decimals_only(spark):
-    cells = ["1,234.50", " 12 ", "", None, "n/a", "NaN", "1d", "-", "-5.25", "#VALUE!", "0", ".5", "+3"]
+    cells = ["1,234.50", " 12 ", "", None, "n/a", "NaN", "1d", "-", "-5.25", "#VALUE!", "0", ".5", "+3", "10.0049999", "1e30"]
     df = spark.createDataFrame([(c,) for c in cells], "s string")
     got = [r[0] for r in df.select(to_money("s")).collect()]
     assert got == [Decimal("0.00"), Decimal("12.00"), Decimal("0.00"), Decimal("0.00"), Decimal("0.00"),
                    Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), Decimal("-5.25"), Decimal("0.00"),
-                   Decimal("0.00"), Decimal("0.50"), Decimal("3.00")]
+                   Decimal("0.00"), Decimal("0.50"), Decimal("3.00"), Decimal("10.00"), Decimal("0.00")]
     assert [r[0] for r in df.select(to_amount("s")).collect()][1] == 12.0
 
 

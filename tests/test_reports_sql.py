@@ -6,6 +6,7 @@ from fieldlens.plans import reports
 from fieldlens.operators import assortment_sql
 from fieldlens.operators import category_sql
 from fieldlens.operators import coverage_sql
+from fieldlens.operators import distributor_history_sql
 from fieldlens.sources import ingest_sql
 from fieldlens.operators import nosale_sql
 from fieldlens.operators import people_sql
@@ -27,6 +28,7 @@ CASES = [
     ("complete_months", reports.complete_months, trend_sql.COMPLETE_MONTHS_SQL),
     ("conversion_by_outlet_type", reports.conversion_by_outlet_type, nosale_sql.CONVERSION_BY_OUTLET_TYPE_SQL),
     ("data_quality", reports.data_quality, quality_sql.DATA_QUALITY_SQL),
+    ("distributor_at_visit", reports.distributor_at_visit, distributor_history_sql.DISTRIBUTOR_AT_VISIT_SQL),
     ("distributor_concentration", reports.distributor_concentration, rfm_sql.DISTRIBUTOR_CONCENTRATION_SQL),
     ("distributor_scorecard", reports.distributor_scorecard, rfm_sql.DISTRIBUTOR_SCORECARD_SQL),
     ("distributor_summary", reports.distributor_summary, rfm_sql.DISTRIBUTOR_SUMMARY_SQL),

@@ -2,12 +2,16 @@
 
 import os
 
+from pyspark.sql.types import StructType
+
 from fieldlens.operators.visits import export_overlap
 from fieldlens.plans import reports
 from fieldlens.plans.exports import Exports
+from fieldlens.streaming import common
 from fieldlens.streaming import overlap as soverlap
 from fieldlens.streaming import rfm as srfm
 from fieldlens.streaming import visits as svisits
+from fieldlens.streaming.common import ChangeLog
 from tests.oracle import data_dir
 
 
@@ -72,3 +76,37 @@ def test_streams_read_tables_of_many_files(spark, scratch_dir):
     for stream in (reports.stream_visits, reports.stream_outlet_rfm, reports.stream_export_overlap, reports.stream_monthly_trend):
         one, many = (sorted(map(str, stream(spark, root).collect())) for root in (source, scratch_dir))
         assert one == many and one
+
+
+def test_compaction_changes_no_row(spark, scratch_dir):
+    """Made-up versions of keyed rows, read with and without snapshots."""
+    logs = [ChangeLog(spark, os.path.join(scratch_dir, name), StructType.fromDDL("k int, v string")) for name in ("plain", "compact")]
+    for batch in range(6):
+        rows = [(k, f"{k}-{batch}") for k in range(5) if (k + batch) % 3]
+        for log in logs:
+            log.write(spark.createDataFrame(rows, "k int, v string"), batch)
+        if batch in (2, 4):
+            logs[1].compact(["k"])
+    plain, compact = logs
+    for upto in (None, 0, 1, 3, 4, 5):
+        assert _rows(plain.latest(["k"], upto, history=True)) == _rows(compact.latest(["k"], upto, history=True))
+    # What a snapshot contains is no longer read.
+    before = _rows(compact.latest(["k"]))
+    compact.write(spark.createDataFrame([(9, "late")], "k int, v string"), 1)
+    assert _rows(compact.latest(["k"])) == before
+
+
+def test_compacting_an_empty_log_does_nothing(spark, scratch_dir):
+    log = ChangeLog(spark, os.path.join(scratch_dir, "log"), StructType.fromDDL("k int, v string"))
+    log.compact(["k"])
+    assert log.latest(["k"]).count() == 0
+
+
+def test_streams_that_compact_equal_the_batch_reports(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
+    source, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "order_lines.parquet"))
+    lines.repartition(5).write.parquet(source)
+    svisits.run_visits_stream(spark, source, out, "*.parquet", schema=lines.schema, max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(out, "visits-snapshots"))
+    assert _rows(svisits.current_visits(spark, out)) == _rows(reports.build_visits(spark, data_dir("sf0.001")))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from fieldlens.operators import assortment, category, hierarchy, trend
+from fieldlens.operators import assortment, category, distributor_history, hierarchy, trend
 
 APRIL, MAY, JUNE, JULY, AUGUST = MONTHS = [dt.date(2026, m, 1) for m in range(4, 9)]
 
@@ -104,3 +104,24 @@ def test_headline_numbers(spark):
         net=Decimal("125.50"), avg_order=63.0, present_days=3.0, visits_per_day=1.3, sales_per_day=42.0, outlets_visited=2,
         outlets_ordered=1, lines=7, lines_per_pc=2.5, coverage_pct=50.0, billed_pct=25.0,
     )
+
+
+def test_each_visit_gets_the_distributor_of_its_day(spark):
+    def day(d):
+        return dt.date(2026, 5, d) if d else None
+
+    visits = [(1, day(3), "North"), (2, day(5), "North"), (3, day(9), "North"), (4, None, "North"), (5, day(5), "South"), (6, day(5), ""), (7, day(5), "West")]
+    lines = [
+        ("a", 1, "North", day(4), "Old"), ("b", 1, "North", day(9), "New"), ("a", 9, "North", day(9), "Older"),
+        ("b", 2, "North", day(8), "Unmapped"), ("b", 3, "South", None, "Lost"),
+    ]
+    beats = [("North ", " Zed"), ("North", "Amy"), ("South", ""), ("", "Bob"), ("West", "Wes")]
+    got = distributor_history.distributor_at_visit(
+        spark.createDataFrame([(*v, Decimal(1)) for v in visits], "order_no long, visit_date date, beat string, net decimal(18,2)"),
+        spark.createDataFrame(lines, "src_file string, src_row long, beat string, date date, distributor string"),
+        spark.createDataFrame(beats, "beat string, distributor string"),
+    )
+    assert {r.order_no: (r.distributor, r.source) for r in got.collect()} == {
+        1: ("Amy", "master"), 2: ("Old", "lines"), 3: ("New", "lines"), 4: ("Amy", "master"),
+        5: ("Unmapped", "none"), 6: ("Unmapped", "none"), 7: ("Wes", "master"),
+    }
