@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.llm.common import checkpointed, words_of
 
-WORD_FEATURES = 1 << 10
+WORD_FEATURES = 1 << 12
 FACTORS = 4
 STEPS = 30
 # Labelled documents to learn from; what is broadcast and trained on stays within this bound.
@@ -46,13 +46,13 @@ def structure(text: Column, words: Column) -> dict[str, Column]:
 
 
 def features(docs: DataFrame) -> DataFrame:
-    """Add the vector ``features`` of each ``text``."""
+    """Add the vector ``_features`` of each ``text``."""
     docs = docs.withColumn("_words", words_of("text"))
     shape = structure(F.col("text"), F.col("_words"))
     docs = docs.withColumns({f"_{name}": c.cast("double") for name, c in shape.items()})
     docs = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=WORD_FEATURES, binary=True).transform(docs)
     docs = Normalizer(inputCol="_tf", outputCol="_unit").transform(docs)
-    docs = VectorAssembler(inputCols=["_unit", *(f"_{name}" for name in shape)], outputCol="features").transform(docs)
+    docs = VectorAssembler(inputCols=["_unit", *(f"_{name}" for name in shape)], outputCol="_features").transform(docs)
     return docs.drop("_words", "_tf", "_unit", *(f"_{name}" for name in shape))
 
 
@@ -61,21 +61,22 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0 or 1; rows with
     anything else are ignored). Of more than ``most`` labels about that many are used, by a hash of the id.
+    With labels of one kind only, every text gets that kind's score; without any, the start weights decide.
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
     share = min(1.0, most / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     # Every step is a job over these few rows, so they are kept in few partitions.
-    known = checkpointed(features(known).select("features", "label")).coalesce(4)
-    machine = FMClassifier(factorSize=FACTORS, maxIter=STEPS, stepSize=0.3, regParam=1e-5, initStd=0.01, seed=seed)
+    known = checkpointed(features(known).select("_features", "label")).coalesce(4)
+    machine = FMClassifier(featuresCol="_features", factorSize=FACTORS, maxIter=STEPS, stepSize=0.3, regParam=1e-5, initStd=0.01, seed=seed)
     return machine.fit(known)
 
 
 def score_quality(docs: DataFrame, model: FMClassificationModel) -> DataFrame:
     """Add ``score``, the probability from 0 to 1 that the text is good, to every document.
 
-    Null and empty texts are scored by the intercept alone.
+    Null and empty texts are scored by the intercept alone. A column ``score`` is replaced.
     """
     scored = model.setProbabilityCol("_p").setRawPredictionCol("").setPredictionCol("").transform(features(docs))
-    return scored.withColumn("score", vector_to_array("_p")[1]).drop("_p", "features")
+    return scored.withColumn("score", vector_to_array("_p")[1]).drop("_p", "_features")

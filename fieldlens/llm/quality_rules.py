@@ -117,7 +117,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` lists the ``doc_id`` of good documents.
     ``base_failed`` marks texts under 50 words (null and empty ones too) and texts of which over
     half the words repeat; they are never kept. The rest is kept if ``score`` reaches ``min_score``.
-    Repeated rows and rows without an id are judged like any other.
+    Repeated rows and rows without an id are judged like any other. Columns of these names are replaced.
     """
     ratios = log_ratios(docs, trusted, buckets)
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
@@ -134,4 +134,5 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
         return F.struct(*fields, failed.alias("base_failed"), (~failed & (x.score >= min_score)).alias("kept"))
 
     judgement = docs.select("*", let(words_of("text"), judged).alias("_judged"))
-    return judgement.select(*(F.col(f"`{c}`") for c in docs.columns), "_judged.*")
+    added = {*COUNTS, "score", "base_failed", "kept"}
+    return judgement.select(*(F.col(f"`{c}`") for c in docs.columns if c not in added), "_judged.*")

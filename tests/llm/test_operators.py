@@ -49,7 +49,7 @@ def none(docs):
 
 def test_quality_counts_match_a_plain_count(docs, none):
     trusted = docs.where("doc_id < 30").select("doc_id")
-    rows = quality_rules.quality_rules(docs.drop("score"), trusted).collect()
+    rows = quality_rules.quality_rules(docs.withColumn("n_words", F.lit("clash")), trusted).collect()
     assert len(rows) == docs.count()
     for r in rows:
         text = r.text or ""
@@ -66,7 +66,7 @@ def test_quality_counts_match_a_plain_count(docs, none):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
         assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
         assert not (r.kept and r.base_failed)
-    assert quality_rules.quality_rules(none.drop("score"), none.select("doc_id")).count() == 0
+    assert quality_rules.quality_rules(none, none.select("doc_id")).count() == 0
 
 
 def test_quality_keeps_text_like_the_trusted(spark):
@@ -406,9 +406,19 @@ def test_learned_quality_on_held_out_text(spark, none):
     bad = [(1000 + i, " ".join(w.upper() + "!!" for w in prose(i + 700, 120).split()), 0) for i in range(150)]
     table = spark.createDataFrame(good + bad, "doc_id bigint, text string, quality int")
     odd = spark.createDataFrame([(5000, None, None), (5001, "", None), (None, "x", 1)], table.schema)
-    docs, labels = table.unionByName(odd).drop("quality"), table.where("doc_id % 5 <> 0").select("doc_id", "quality")
+    docs, labels = table.unionByName(odd).withColumnRenamed("quality", "features"), table.where("doc_id % 5 <> 0").select("doc_id", "quality")
     model = quality_classifier.train_quality(docs, labels)
     rows = quality_classifier.score_quality(docs, model).collect()
     assert len(rows) == 303 and all(0 <= r.score <= 1 for r in rows)
     held = [r for r in rows if r.doc_id is not None and r.doc_id % 5 == 0 and r.doc_id < 5000]
     assert sum((r.score >= 0.5) == (r.doc_id < 1000) for r in held) >= 0.95 * len(held)
+    assert quality_classifier.score_quality(none, model).count() == 0
+
+
+@pytest.mark.parametrize("known", [[], [1], [0]])
+def test_quality_without_both_kinds_of_labels(spark, none, known):
+    docs = spark.createDataFrame([(i, prose(i, 20)) for i in range(6)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, q) for i in range(4) for q in known], "doc_id bigint, quality int")
+    scores = [r.score for r in quality_classifier.score_quality(docs, quality_classifier.train_quality(docs, labels)).collect()]
+    assert all(0 <= s <= 1 for s in scores)
+    assert not known or all((s >= 0.5) == bool(known[0]) for s in scores)
