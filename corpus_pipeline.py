@@ -21,7 +21,9 @@ from fieldlens.llm.secrets import mask_secrets
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are short, repeat themselves or don't read like trusted text."""
-    return quality_rules(docs, trusted_documents(spark, root)).where("kept").select(docs.columns)
+    # The row travels as one column, as it may have columns named like those that the rules add.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    return quality_rules(rows, trusted_documents(spark, root)).where("kept").select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
