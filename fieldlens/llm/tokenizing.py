@@ -16,8 +16,8 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words, alone and with what is written around them, kept per worker; with their ids this is about 100 MB.
-MOST_CHUNKS = 400_000
+# Words, alone and with what is written around them, kept per worker; with their ids this is about 130 MB.
+MOST_CHUNKS = 550_000
 # Up to here case, normal form and character classes are the same in Python and in the tokenizer.
 _LAST = 0x24F
 
