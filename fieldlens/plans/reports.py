@@ -21,6 +21,7 @@ from fieldlens.operators import (
     distributor_history,
     distributors,
     hierarchy,
+    intervals,
     matching,
     monthly,
     nosale,
@@ -32,6 +33,7 @@ from fieldlens.operators import (
     rfm,
     trend,
 )
+from fieldlens.operators import similar_outlets as similar
 from fieldlens.operators.visits import build_visits as _visits
 from fieldlens.operators.visits import export_overlap as _export_overlap
 from fieldlens.operators.visits import split_overlap
@@ -440,6 +442,18 @@ def beat_productivity(spark: SparkSession, root: str) -> DataFrame:
     return coverage.beat_productivity(_visits(e.scoped_lines, more=("beat",)), e.beats)
 
 
+def rep_absence_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.rep_absence_streaks(_visits(_e(spark, root).scoped_lines, more=("beat",)))
+
+
+def reorder_survival(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.reorder_survival(_e(spark, root).sku_lines)
+
+
+def similar_outlets(spark: SparkSession, root: str) -> DataFrame:
+    return similar.similar_outlets(_e(spark, root).outlets)
+
+
 def outlet_range_gaps(spark: SparkSession, root: str) -> DataFrame:
     e = _e(spark, root)
     return range_gaps.outlet_range_gaps(e.product_lines, e.outlets)

@@ -7,11 +7,13 @@ from fieldlens.operators import assortment_sql
 from fieldlens.operators import category_sql
 from fieldlens.operators import coverage_sql
 from fieldlens.operators import distributor_history_sql
+from fieldlens.operators import intervals_sql
 from fieldlens.sources import ingest_sql
 from fieldlens.operators import nosale_sql
 from fieldlens.operators import people_sql
 from fieldlens.operators import quality_sql
 from fieldlens.operators import rfm_sql
+from fieldlens.operators import similar_outlets_sql
 from fieldlens.operators import trend_sql
 from fieldlens.operators import visits_sql
 from tests.oracle import compare, data_dir
@@ -65,12 +67,15 @@ CASES = [
     ("product_performance", reports.product_performance, category_sql.PRODUCT_PERFORMANCE_SQL),
     ("reconcile_totals", reports.reconcile_totals, quality_sql.RECONCILE_TOTALS_SQL),
     ("reorder_frequency", reports.reorder_frequency, rfm_sql.REORDER_FREQUENCY_SQL),
+    ("reorder_survival", reports.reorder_survival, intervals_sql.REORDER_SURVIVAL_SQL),
+    ("rep_absence_streaks", reports.rep_absence_streaks, intervals_sql.REP_ABSENCE_STREAKS_SQL),
     ("rep_assortment", reports.rep_assortment, assortment_sql.REP_ASSORTMENT_SQL),
     ("rep_managers", reports.rep_managers, assortment_sql.REP_MANAGERS_SQL),
     ("rep_scorecard", reports.rep_scorecard, people_sql.REP_SCORECARD_SQL),
     ("rfm_by_rep", reports.rfm_by_rep, rfm_sql.RFM_BY_REP_SQL),
     ("rfm_segments", reports.rfm_segments, rfm_sql.RFM_SEGMENTS_SQL),
     ("rfm_summary", reports.rfm_summary, rfm_sql.RFM_SUMMARY_SQL),
+    ("similar_outlets", reports.similar_outlets, similar_outlets_sql.SIMILAR_OUTLETS_SQL),
     ("sku_concentration", reports.sku_concentration, assortment_sql.SKU_CONCENTRATION_SQL),
     ("sku_distribution", reports.sku_distribution, assortment_sql.SKU_DISTRIBUTION_SQL),
     ("sku_liveness", reports.sku_liveness, category_sql.SKU_LIVENESS_SQL),

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from fieldlens.operators import assortment, category, distributor_history, hierarchy, trend
+from fieldlens.operators import assortment, category, distributor_history, hierarchy, intervals, trend
 
 APRIL, MAY, JUNE, JULY, AUGUST = MONTHS = [dt.date(2026, m, 1) for m in range(4, 9)]
 
@@ -125,3 +125,22 @@ def test_each_visit_gets_the_distributor_of_its_day(spark):
         1: ("Amy", "master"), 2: ("Old", "lines"), 3: ("New", "lines"), 4: ("Amy", "master"),
         5: ("Unmapped", "none"), 6: ("Unmapped", "none"), 7: ("Wes", "master"),
     }
+
+
+def test_longest_absence_of_each_rep_and_beat(spark):
+    days = [("Ann", "N", 1), ("Ann", "N", 1), ("Ann", "S", 4), ("Ann", "N", 7), ("Bob", "", 10), ("", "N", 30), ("Cat", "N", None)]
+    rows = [(rep, beat, dt.date(2026, 5, d) if d else None) for rep, beat, d in days]
+    got = intervals.rep_absence_streaks(spark.createDataFrame(rows, "rep string, beat string, visit_date date"))
+    assert {(r.rep, r.beat): tuple(r)[2:] for r in got.collect()} == {
+        ("Ann", None): (3, 3, dt.date(2026, 5, 8), 3),
+        ("Ann", "N"): (2, 5, dt.date(2026, 5, 2), 3),
+        ("Ann", "S"): (1, 6, dt.date(2026, 5, 5), 6),
+        ("Bob", None): (1, 0, None, 0),
+    }
+
+
+def test_share_of_shops_still_waiting(spark):
+    # Ann's waits: 2 and 3 days, then 5 cut off; Bob's: 10 cut off; the shop of the last day has none yet.
+    rows = [(shop, dt.date(2026, 5, d)) for shop, d in [("Ann", 1), ("Ann", 3), ("Ann", 3), ("Ann", 6), ("Bob", 1), ("Cat", 11), ("", 30)]]
+    got = intervals.reorder_survival(spark.createDataFrame(rows, "shop string, date date"))
+    assert sorted(map(tuple, got.collect())) == [(2, 4, 1, 0, 0.75), (3, 3, 1, 0, 0.5), (5, 2, 0, 1, 0.5), (10, 1, 0, 1, 0.5)]
