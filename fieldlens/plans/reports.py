@@ -31,6 +31,7 @@ from fieldlens.operators import (
     range_gaps,
     reach,
     rfm,
+    summaries,
     trend,
 )
 from fieldlens.operators import similar_outlets as similar
@@ -475,6 +476,17 @@ def distributor_at_visit(spark: SparkSession, root: str) -> DataFrame:
     return distributor_history.distributor_at_visit(_visits(e.scoped_lines, more=("beat",)), e.sku_lines, e.beats)
 
 
+def order_value_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of order value from summaries that are written as a table by month."""
+    return summaries.order_value_spread(_written(summaries.order_value_summaries(_e(spark, root).visits), "order_values", "period"))
+
+
+def outlet_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Outlets billed again, from summaries that are written as a table by month."""
+    e = _e(spark, root)
+    return summaries.outlet_retention(_written(summaries.billed_outlet_summaries(e.visits), "billed_outlets", "period"), e.periods)
+
+
 # Approximate reach ----------------------------------------------------------
 
 def approx_zone_month_reach(spark: SparkSession, root: str) -> DataFrame:

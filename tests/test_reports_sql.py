@@ -14,6 +14,7 @@ from fieldlens.operators import people_sql
 from fieldlens.operators import quality_sql
 from fieldlens.operators import rfm_sql
 from fieldlens.operators import similar_outlets_sql
+from fieldlens.operators import summaries_sql
 from fieldlens.operators import trend_sql
 from fieldlens.operators import visits_sql
 from tests.oracle import compare, data_dir
@@ -67,6 +68,7 @@ CASES = [
     ("product_performance", reports.product_performance, category_sql.PRODUCT_PERFORMANCE_SQL),
     ("reconcile_totals", reports.reconcile_totals, quality_sql.RECONCILE_TOTALS_SQL),
     ("reorder_frequency", reports.reorder_frequency, rfm_sql.REORDER_FREQUENCY_SQL),
+    ("outlet_retention", reports.outlet_retention, summaries_sql.OUTLET_RETENTION_SQL),
     ("reorder_survival", reports.reorder_survival, intervals_sql.REORDER_SURVIVAL_SQL),
     ("rep_absence_streaks", reports.rep_absence_streaks, intervals_sql.REP_ABSENCE_STREAKS_SQL),
     ("rep_assortment", reports.rep_assortment, assortment_sql.REP_ASSORTMENT_SQL),
