@@ -52,8 +52,8 @@ def field_days(productivity: DataFrame) -> DataFrame:
     return productivity.groupBy("rep").agg(F.sum("present_days").alias("days"))
 
 
-def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
-    """Per visit rep: calls, conversion, value, outlets, field days and per-day rates, ranked by value."""
+def rep_figures(visits: DataFrame, productivity: DataFrame) -> DataFrame:
+    """Per visit rep: calls, conversion, value, outlets, field days and per-day rates."""
     g = visits.groupBy("rep").agg(
         F.min_by(F.struct("zone", "rep_level"), "order_no").alias("f"),
         F.count(F.lit(1)).alias("tc"),
@@ -62,7 +62,7 @@ def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
         F.count_distinct("outlet_id").alias("outlets"),
     )
     joined = g.join(field_days(productivity), "rep", "left")
-    card = joined.select(
+    return joined.select(
         "rep",
         F.col("f.zone").alias("zone"),
         label_blank("f.rep_level", "Unassigned").alias("level"),
@@ -77,7 +77,11 @@ def rep_scorecard(visits: DataFrame, productivity: DataFrame) -> DataFrame:
         ratio("tc", "days", 1).alias("visits_per_day"),
         ratio("net", "days", 0).alias("sales_per_day"),
     )
-    return global_rank(card, [F.col("net").desc(), F.col("rep")])
+
+
+def rep_scorecard(figures: DataFrame) -> DataFrame:
+    """The figures of each rep (``rep_figures``), ranked by value."""
+    return global_rank(figures, [F.col("net").desc(), F.col("rep")])
 
 
 def idle_reps(staff: DataFrame, visits: DataFrame, limit: int = 40) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlens.operators import people
 from fieldlens.operators.visits import build_product_lines, build_visits
 from fieldlens.sources import ingest
 from fieldlens.sources.tables import RAW_COLUMNS, read_export
@@ -49,6 +50,10 @@ class Exports:
     def visits(self) -> DataFrame:
         return build_visits(self.scoped_lines)
 
+    @cached_property
+    def rep_figures(self) -> DataFrame:
+        return people.rep_figures(self.visits, self.scoped_productivity)
+
     @cached_property
     def product_lines(self) -> DataFrame:
         return build_product_lines(self.scoped_lines)
@@ -86,12 +91,15 @@ class Exports:
         return ingest.clean_sku_lines(self.raw("sku_lines"))
 
     @cached_property
-    def channel_summary(self) -> DataFrame:
-        """Shop channel totals; without rows when the export was not supplied."""
+    def raw_channel_summary(self) -> DataFrame:
+        """Raw shop channel totals; without rows when the export was not supplied."""
         if self.has("channel_summary"):
-            return ingest.clean_channel_summary(self.raw("channel_summary"))
-        absent = ", ".join(f"{c} string" for c in RAW_COLUMNS["channel_summary"])
-        return ingest.clean_channel_summary(self.spark.createDataFrame([], absent))
+            return self.raw("channel_summary")
+        return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS["channel_summary"]))
+
+    @cached_property
+    def channel_summary(self) -> DataFrame:
+        return ingest.clean_channel_summary(self.raw_channel_summary)
 
     def national_net(self):
         """Summed visit value, as a scalar-subquery column."""

@@ -1,6 +1,6 @@
 """The whole refresh: every export read, cleaned and scoped once, every report built, one document written.
 
-The shared grains (visits, product lines, de-duplicated visit lines, the long
+The shared grains (visits, product lines, rep figures, de-duplicated visit lines, the long
 UPC table) are written once as Parquet under the run folder and read back, so
 the many reports over them neither recompute nor carry their lineage, and a
 lost executor costs a re-read, not a recomputation from the raw exports.
@@ -40,7 +40,7 @@ def materialise(e: Exports, run_dir: str) -> Exports:
         path = posixpath.join(run_dir, "grains", name)
         getattr(e, name).write.mode("errorifexists").partitionBy("period").parquet(path)
         e.__dict__[name] = spark.read.parquet(path)
-    for name, has in (("sku_lines", e.has("sku_lines")), ("upc", e.has("upc_report"))):
+    for name, has in (("rep_figures", True), ("sku_lines", e.has("sku_lines")), ("upc", e.has("upc_report"))):
         if has:
             path = posixpath.join(run_dir, "grains", name)
             getattr(e, name).write.mode("errorifexists").parquet(path)
@@ -74,7 +74,7 @@ def core_reports(e: Exports) -> Blocks:
             "joiners_by_month": people.joiners_by_month(e.staff),
             "idle_reps": people.idle_reps(e.staff, v),
         },
-        "users": {"rep_scorecard": people.rep_scorecard(v, prod)},
+        "users": {"rep_scorecard": people.rep_scorecard(e.rep_figures)},
         "nosale": {
             "no_sale_by_category": nosale.no_sale_by_category(no_sales),
             "no_sale_by_zone": nosale.no_sale_by_zone(v),
@@ -119,8 +119,7 @@ def enrich_reports(blocks: Blocks, e: Exports) -> Blocks:
         u = e.upc
         monthly = assortment.assortment_monthly(u, e.periods)
         full = assortment.assortment_full_months(monthly)
-        card = people.rep_scorecard(e.visits, e.scoped_productivity)
-        managers = hierarchy.rep_managers(card, u)
+        managers = hierarchy.rep_managers(e.rep_figures, u)
         width = hierarchy.manager_sku_width(u)
         out["assortment"] = {
             "assortment_monthly": monthly,
@@ -132,7 +131,7 @@ def enrich_reports(blocks: Blocks, e: Exports) -> Blocks:
         }
         out["hierarchy"] = {
             "rep_managers": managers,
-            "manager_scorecard": hierarchy.manager_scorecard(card, managers, width),
+            "manager_scorecard": hierarchy.manager_scorecard(e.rep_figures, managers, width),
             "manager_coverage": hierarchy.manager_coverage(managers),
             "manager_sku_width": width,
         }

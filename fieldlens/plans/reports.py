@@ -10,18 +10,22 @@ from __future__ import annotations
 
 import posixpath
 import warnings
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators import (
     assortment,
+    baskets,
     category,
+    cell_audit,
     coverage,
     distributor_history,
     distributors,
     hierarchy,
     intervals,
+    likelihood,
     matching,
     monthly,
     nosale,
@@ -45,6 +49,7 @@ from fieldlens.plans.refresh import enrich_reports as _enrich
 from fieldlens.sinks.csv_export import export_csv, read_csv_export
 from fieldlens.sinks.document import read_document, write_document
 from fieldlens.sources.tables import export_path
+from fieldlens.streaming import idle as sidle
 from fieldlens.streaming import overlap as soverlap
 from fieldlens.streaming import rfm as srfm
 from fieldlens.streaming import visits as svisits
@@ -167,8 +172,7 @@ def joiners_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rep_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    e = _e(spark, root)
-    return people.rep_scorecard(e.visits, e.scoped_productivity)
+    return people.rep_scorecard(_e(spark, root).rep_figures)
 
 
 def idle_reps(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +351,7 @@ def rep_assortment(spark: SparkSession, root: str) -> DataFrame:
 
 def rep_managers(spark: SparkSession, root: str) -> DataFrame:
     e = _e(spark, root)
-    return hierarchy.rep_managers(people.rep_scorecard(e.visits, e.scoped_productivity), e.upc)
+    return hierarchy.rep_managers(e.rep_figures, e.upc)
 
 
 def manager_sku_width(spark: SparkSession, root: str) -> DataFrame:
@@ -356,8 +360,8 @@ def manager_sku_width(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_scorecard(spark: SparkSession, root: str) -> DataFrame:
     e = _e(spark, root)
-    card = people.rep_scorecard(e.visits, e.scoped_productivity)
-    return hierarchy.manager_scorecard(card, hierarchy.rep_managers(card, e.upc), hierarchy.manager_sku_width(e.upc))
+    managers = hierarchy.rep_managers(e.rep_figures, e.upc)
+    return hierarchy.manager_scorecard(e.rep_figures, managers, hierarchy.manager_sku_width(e.upc))
 
 
 def manager_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -487,6 +491,28 @@ def outlet_retention(spark: SparkSession, root: str) -> DataFrame:
     return summaries.outlet_retention(_written(summaries.billed_outlet_summaries(e.visits), "billed_outlets", "period"), e.periods)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(_e(spark, root).sku_lines)
+
+
+def order_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Visits from July 2026 on, scored by a model of the earlier ones, which is stored for scoring later visits."""
+    since = date(2026, 7, 1)
+    visits = _written(_visits(_e(spark, root).scoped_lines, more=("beat",)), "visits")
+    model = likelihood.learn_order_likelihood(visits, since)
+    if model:
+        model.save(posixpath.join(new_run_dir(spark, "order_likelihood"), "model"))
+    return likelihood.score_visits(visits, model, since)
+
+
+def audit_export_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of unreadable number and date cells; the cells themselves are written as a table."""
+    e = _e(spark, root)
+    raw = {kind: e.raw_channel_summary if kind == "channel_summary" else e.raw(kind) for kind in cell_audit.AUDITED_CELLS}
+    _written(cell_audit.unreadable_cells(raw), "unreadable_cells", "table_name")
+    return cell_audit.audit_cells(raw)
+
+
 # Approximate reach ----------------------------------------------------------
 
 def approx_zone_month_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -536,6 +562,13 @@ def stream_outlet_rfm(spark: SparkSession, root: str) -> DataFrame:
     return srfm.current_outlet_rfm(spark, out, schema=schema)
 
 
+def stream_idle_reps(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "stream_idle_reps")
+    folder, names = table_files(spark, export_path(root, "order_lines"))
+    sidle.run_idle_stream(spark, folder, out, names, schema=_stream_schema(spark, root, "order_lines"))
+    return sidle.current_alerts(spark, out)
+
+
 # Whole refresh, enrichment, sinks ------------------------------------------
 
 def full_refresh_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01"))
     if isinstance(v, datetime.datetime):

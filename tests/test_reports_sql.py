@@ -4,7 +4,9 @@ import pytest
 
 from fieldlens.plans import reports
 from fieldlens.operators import assortment_sql
+from fieldlens.operators import baskets_sql
 from fieldlens.operators import category_sql
+from fieldlens.operators import cell_audit_sql
 from fieldlens.operators import coverage_sql
 from fieldlens.operators import distributor_history_sql
 from fieldlens.operators import intervals_sql
@@ -17,11 +19,13 @@ from fieldlens.operators import similar_outlets_sql
 from fieldlens.operators import summaries_sql
 from fieldlens.operators import trend_sql
 from fieldlens.operators import visits_sql
+from fieldlens.streaming import idle_sql
 from tests.oracle import compare, data_dir
 
 CASES = [
     ("assortment_full_months", reports.assortment_full_months, assortment_sql.ASSORTMENT_FULL_MONTHS_SQL),
     ("assortment_monthly", reports.assortment_monthly, assortment_sql.ASSORTMENT_MONTHLY_SQL),
+    ("audit_export_cells", reports.audit_export_cells, cell_audit_sql.AUDIT_EXPORT_CELLS_SQL),
     ("build_product_lines", reports.build_product_lines, visits_sql.BUILD_PRODUCT_LINES_SQL),
     ("build_visits", reports.build_visits, visits_sql.BUILD_VISITS_SQL),
     ("category_by_outlet_type", reports.category_by_outlet_type, category_sql.CATEGORY_BY_OUTLET_TYPE_SQL),
@@ -66,6 +70,7 @@ CASES = [
     ("product_catalogue", reports.product_catalogue, category_sql.PRODUCT_CATALOGUE_SQL),
     ("product_category", reports.product_category, category_sql.PRODUCT_CATEGORY_SQL),
     ("product_performance", reports.product_performance, category_sql.PRODUCT_PERFORMANCE_SQL),
+    ("products_bought_together", reports.products_bought_together, baskets_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("reconcile_totals", reports.reconcile_totals, quality_sql.RECONCILE_TOTALS_SQL),
     ("reorder_frequency", reports.reorder_frequency, rfm_sql.REORDER_FREQUENCY_SQL),
     ("outlet_retention", reports.outlet_retention, summaries_sql.OUTLET_RETENTION_SQL),
@@ -83,6 +88,7 @@ CASES = [
     ("sku_liveness", reports.sku_liveness, category_sql.SKU_LIVENESS_SQL),
     ("sku_movers", reports.sku_movers, assortment_sql.SKU_MOVERS_SQL),
     ("sku_velocity", reports.sku_velocity, rfm_sql.SKU_VELOCITY_SQL),
+    ("stream_idle_reps", reports.stream_idle_reps, idle_sql.STREAM_IDLE_REPS_SQL),
     ("tail_products", reports.tail_products, category_sql.TAIL_PRODUCTS_SQL),
     ("top_beats", reports.top_beats, rfm_sql.TOP_BEATS_SQL),
     ("top_no_sale_reasons", reports.top_no_sale_reasons, nosale_sql.TOP_NO_SALE_REASONS_SQL),

@@ -1,6 +1,7 @@
 """Streams over export files arriving in several batches, with a restart, equal the batch reports."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql.types import StructType
 
@@ -8,6 +9,7 @@ from fieldlens.operators.visits import export_overlap
 from fieldlens.plans import reports
 from fieldlens.plans.exports import Exports
 from fieldlens.streaming import common
+from fieldlens.streaming import idle as sidle
 from fieldlens.streaming import overlap as soverlap
 from fieldlens.streaming import rfm as srfm
 from fieldlens.streaming import visits as svisits
@@ -69,6 +71,39 @@ def test_churn_stream_keeps_first_copy_by_file_order(spark, scratch_dir):
     assert _rows(got) == _rows(reports.outlet_rfm(spark, data_dir("sf0.001")))
 
 
+def test_idle_alerts_are_raised_corrected_and_withdrawn(spark, scratch_dir):
+    """Made-up visits that arrive one file at a time, with a restart before each."""
+    source, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    schema = spark.read.parquet(os.path.join(data_dir("sf0.001"), "order_lines.parquet")).schema
+
+    def arrive(order_no, day, rep):
+        known = {"src_file": "a.xlsx", "src_row": order_no, "order_no": order_no, "order_date": datetime(2026, 5, day),
+                 "period": "May", "user_name": rep, "outlet_erp_id": "1"}
+        spark.createDataFrame([tuple(known.get(c) for c in schema.names)], schema).coalesce(1).write.mode("append").parquet(source)
+        sidle.run_idle_stream(spark, source, out, "*.parquet", schema=schema)
+        return [(r.name, r.last_visit.day, r.alert_on.day, r.back_on and r.back_on.day) for r in sidle.current_alerts(spark, out).orderBy("name", "last_visit").collect()]
+
+    assert arrive(1, 1, "Ana") == []
+    assert arrive(2, 3, "Ben") == []
+    # Another rep's visit moves the date on to Ana's limit.
+    assert arrive(3, 4, "Ben") == [("Ana", 1, 4, None)]
+    assert arrive(4, 9, "Ana") == [("Ana", 1, 4, 9), ("Ben", 4, 7, None)]
+    # Late rows bring the return forward, then show that there was no absence.
+    assert arrive(5, 6, "Ana") == [("Ana", 1, 4, 6), ("Ben", 4, 7, None)]
+    assert arrive(6, 3, "Ana") == [("Ben", 4, 7, None)]
+
+
+def test_idle_stream_equals_one_batch(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    schema, first, second = _split_exports(spark, "order_lines", source)
+    second.repartition(2).write.parquet(source)
+    sidle.run_idle_stream(spark, source, out, "*.parquet", schema=schema, max_files_per_trigger=1)
+    first.repartition(2).write.mode("append").parquet(source)
+    sidle.run_idle_stream(spark, source, out, "*.parquet", schema=schema, max_files_per_trigger=1)
+    want = sidle.idle_alerts(reports.build_visits(spark, data_dir("sf0.001")))
+    assert sorted(map(str, sidle.current_alerts(spark, out).collect())) == sorted(map(str, want.collect()))
+
+
 def test_streams_read_tables_of_many_files(spark, scratch_dir):
     source = data_dir("sf0.001")
     for kind in ("order_lines", "sku_lines", "productivity"):
