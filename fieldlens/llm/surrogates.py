@@ -12,17 +12,21 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterable, Iterator
+from functools import cache, lru_cache
+from itertools import product
+from math import prod
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.llm.common import checkpointed
+from fieldlens.llm.common import checkpointed, small
 
 ROUNDS = 6
 MOST_DRAWS = 20
+# Names whose letters but the last leave at most this many choices are put in one ring.
+MOST_SHORT_NAMES = 2_500
 DIGITS = "0123456789"
 # Vowels, then consonants, of each script.
 LETTERS = (
@@ -140,13 +144,28 @@ def identity(kind: str, value: str) -> str:
     return value.lower() if kind == "email" else value
 
 
-@cache
-def _ring(members: str | tuple[str, ...], key: bytes, tweak: str) -> dict[str, str]:
+def _followers(members: Iterable[str], key: bytes, tweak: str) -> dict[str, str]:
     """Each member's follower in a keyed order of all: none keeps its place, and one pair gives away no other."""
     order = sorted(members, key=lambda m: _draw(key, tweak, m))
     return dict(zip(order, order[1:] + order[:1]))
 
 
+_listed_names = cache(_followers)
+
+
+def _choices(letter: str) -> tuple[str, ...]:
+    """The letters that may stand for this one, in its case."""
+    like = tuple(c.upper() if letter.isupper() else c for c in _CLASS.get(letter.lower(), ""))
+    return like if letter in like else (letter,)
+
+
+@lru_cache(maxsize=100)
+def _short_names(letters: tuple[tuple[str, ...], ...], last: str, key: bytes, tweak: str) -> dict[str, str]:
+    """The followers of all unlisted names with these choices for each letter, then ``last``."""
+    names = ("".join(chosen) + last for chosen in product(*letters))
+    return _followers((n for n in names if n not in _NAME_LIST), key, tweak)
+
+
 def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of an ``identity``, another value of its form; each ``attempt`` gives another.
 
@@ -154,10 +173,13 @@ def surrogate(kind: str, entity: str, key: bytes, attempt: int = 0) -> str:
     """
     tweak = f"{kind}{attempt or ''}"
     if kind == "name" and entity in _NAME_LIST:
-        return _ring(_NAME_LIST[entity], key, tweak)[entity]
-    if kind == "name" and len(entity) == 1:
-        follower = _ring(_CLASS.get(entity.lower(), entity.lower()), key, tweak)[entity.lower()]
-        return follower.upper() if entity.isupper() else follower
+        return _listed_names(_NAME_LIST[entity], key, tweak)[entity]
+    if kind == "name":
+        # A corpus may hold every short name; in a ring each has a surrogate of its own even then.
+        head, last = (entity[:-1], entity[-1]) if len(entity) > 1 else (entity, "")
+        letters = tuple(map(_choices, head[:12]))
+        if len(head) <= 12 and 1 < prod(map(len, letters)) <= MOST_SHORT_NAMES:
+            return _short_names(letters, last, key, tweak)[entity]
     # A short value may be drawn for itself; then it is drawn again.
     draws = (_drawn(kind, entity, key, tweak + "'" * again) for again in range(MOST_DRAWS))
     return next((new for new in draws if new != entity), entity)
@@ -276,34 +298,39 @@ def _entities(texts: pd.Series) -> Iterator[list[dict]]:
         yield [{"kind": k, "entity": e} for k, e in {(k, identity(k, text[a:b])) for a, b, k in find_entities(text)}]
 
 
-def clashes(docs: DataFrame, key: str, most_attempts: int = 20) -> dict[tuple[str, str], int]:
-    """Entities whose first surrogates clash with another entity's, and the attempt that settles each.
-
-    All entities of the corpus are compared, in Spark; only those few come to the driver. The smallest
-    entity of a clash keeps its surrogate. Raises if ``most_attempts`` draws don't settle all.
-    """
-    secret = key.encode()
+def entities_of(docs: DataFrame) -> DataFrame:
+    """The entities of every text, as ``text`` (the text's hash), ``kind`` and ``entity``; once for equal texts."""
 
     @F.pandas_udf("array<struct<kind:string,entity:string>>")
     def entities(texts: pd.Series) -> pd.Series:
         return pd.Series(list(_entities(texts)), dtype=object)
 
+    return docs.select(F.xxhash64("text").alias("text"), F.explode(entities("text")).alias("e")).select("text", "e.*").distinct()
+
+
+def clashes(found: DataFrame, key: str, most_attempts: int = 20) -> DataFrame:
+    """Entities whose first surrogates clash with another entity's, with the ``attempt`` that settles each.
+
+    All entities in ``found`` (``kind``, ``entity``) are compared, in Spark. The smallest entity of a clash keeps
+    its surrogate. Raises if ``most_attempts`` draws don't settle all.
+    """
+    secret = key.encode()
+
     @F.pandas_udf("string")
     def drawn(kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.Series:
         return pd.Series([surrogate(k, v, secret, n) for k, v, n in zip(kinds, values, attempts)], dtype=object)
 
-    all_of = docs.select(F.explode(entities("text")).alias("e")).select("e.*").distinct()
-    known = checkpointed(all_of.withColumn("drawn", drawn("kind", "entity", F.lit(0))))
-    settled: dict[tuple[str, str], int] = {}
+    all_of = found.select("kind", "entity", F.lit(0).alias("attempt")).distinct()
+    known = checkpointed(all_of.withColumn("drawn", drawn("kind", "entity", "attempt")))
     for attempt in range(1, most_attempts + 1):
         keeps = known.groupBy("kind", "drawn").agg(F.min("entity").alias("keeps"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        again = known.join(keeps, ["kind", "drawn"]).where("entity <> keeps").select("kind", "entity")
-        again = checkpointed(again.withColumn("redrawn", drawn("kind", "entity", F.lit(attempt))))
-        rows = again.select("kind", "entity").collect()
-        if not rows:
-            return settled
-        settled |= {(r.kind, r.entity): attempt for r in rows}
-        known = checkpointed(known.join(again, ["kind", "entity"], "left").select("kind", "entity", F.coalesce("redrawn", "drawn").alias("drawn")))
+        again = known.join(keeps, ["kind", "drawn"]).where("entity <> keeps").select("kind", "entity", F.lit(attempt).alias("again"))
+        again = checkpointed(again.withColumn("redrawn", drawn("kind", "entity", "again")))
+        if again.isEmpty():
+            return known.where("attempt > 0").select("kind", "entity", "attempt")
+        known = checkpointed(known.join(again, ["kind", "entity"], "left").select(
+            "kind", "entity", F.coalesce("again", "attempt").alias("attempt"), F.coalesce("redrawn", "drawn").alias("drawn")
+        ))
     raise RuntimeError(f"surrogates still clash after {most_attempts} draws")
 
 
@@ -313,12 +340,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     The same ``key`` gives the same surrogates in every run over the same corpus. Texts without
     personal data, empty texts and nulls stay as they are; repeated rows change alike.
     """
-    secret, attempts = key.encode(), clashes(docs, key)
+    secret, mentioned = key.encode(), checkpointed(entities_of(docs))
+    # A text learns only of its own entities that clashed.
+    redrawn = mentioned.join(clashes(mentioned, key), ["kind", "entity"]).groupBy("text").agg(
+        F.collect_list(F.struct("kind", "entity", "attempt")).alias("_redrawn")
+    )
+    redrawn = small(checkpointed(redrawn.withColumnRenamed("text", "_text")))
 
     @F.pandas_udf("struct<text:string,n:int>")
-    def replaced(texts: pd.Series) -> pd.DataFrame:
+    def replaced(texts: pd.Series, redraws: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
+        for text, redraw in zip(texts, redraws):
+            attempts = {} if redraw is None else {(r["kind"], r["entity"]): r["attempt"] for r in redraw}
             out, at, found = [], 0, find_entities(text)
             for start, end, kind in found:
                 value = text[start:end]
@@ -329,5 +362,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             rows.append(("".join([*out, text[at:]]) if found else text, len(found)))
         return pd.DataFrame(rows, columns=["text", "n"])
 
-    docs = docs.withColumn("_replaced", replaced("text"))
-    return docs.withColumns({"text": F.col("_replaced.text"), "n_replaced": F.col("_replaced.n")}).drop("_replaced")
+    docs = docs.join(redrawn, F.xxhash64("text") == F.col("_text"), "left").withColumn("_replaced", replaced("text", "_redrawn"))
+    return docs.withColumns({"text": F.col("_replaced.text"), "n_replaced": F.col("_replaced.n")}).drop("_replaced", "_redrawn", "_text")

@@ -392,13 +392,27 @@ def test_a_long_directory_is_searched_in_linear_time():
     assert time.process_time() - start < 20
 
 
-def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
-    plain = surrogates.surrogate
-    numbers = [f"{n:013d}" for n in range(40)]
-    ends = {surrogates.surrogate("card", n, b"k") for n in numbers}
-    assert len(ends) == len(numbers) and plain("card", numbers[0], b"k") != plain("card", numbers[0], b"k", 1)
-    table = spark.createDataFrame([(f"id {n} x",) for n in numbers], "text string")
-    assert set(surrogates.clashes(table, "k")) <= {("card", n) for n in numbers}
+def test_every_short_name_has_its_own_surrogate():
+    """All made-up names of three letters at once, some of them listed; and letters whose case changes their length."""
+    names = [f"{a}{b}{c}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou" for c in "aknz"]
+    drawn = [surrogates.surrogate("name", n, b"k") for n in names]
+    assert len(set(drawn)) == len(names) and all(a != b for a, b in zip(names, drawn))
+    assert all(surrogates.surrogate("name", n, b"k") for n in ("ẞa", "İb", "ßc", "李", "李小龙"))
+
+
+def test_clashing_surrogates_are_drawn_again(spark):
+    """Made-up addresses so short that some draws clash, each in a text of its own and all in one."""
+    mails = [f"{a}@{b}.de" for a in "aeiou" for b in "bcdfghjklmnpqr"]
+    draws = {str(k): {surrogates.surrogate("email", m, b"%d" % k) for m in mails} for k in range(50)}
+    key = next(k for k, first in draws.items() if len(first) < len(mails))
+    texts = [*mails, " ".join(mails), None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    settled = surrogates.clashes(surrogates.entities_of(table), key).collect()
+    assert len(settled) >= len(mails) - len(draws[key]) and all(r.attempt > 0 and r.entity in mails for r in settled)
+    rows = {r.i: r.text for r in surrogates.replace_personal_data(table, key).collect()}
+    alone = [rows[i] for i in range(len(mails))]
+    assert len(set(alone)) == len(mails) and rows[len(mails)] == " ".join(alone)
+    assert rows[len(mails) + 1] is None and rows[len(mails) + 2] == ""
 
 
 def test_learned_quality_on_held_out_text(spark, none):
