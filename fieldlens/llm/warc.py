@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.llm.common import checkpointed
+from fieldlens.llm.common import checkpointed, small
 
 MAGIC = b"\x1f\x8b\x08"
 GZIP = 16 + zlib.MAX_WBITS
@@ -75,7 +75,7 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
         known.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     )
     revisits = known.join(firsts, "digest").where("page_id <> first").distinct()
-    rows = pages.join(checkpointed(revisits), ["page_id", "digest"], "left")
+    rows = pages.join(small(checkpointed(revisits)), ["page_id", "digest"], "left")
     rows = rows.select(F.spark_partition_id().alias("task"), "page_id", "url", "payload", "size", "digest", "first")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
