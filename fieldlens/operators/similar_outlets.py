@@ -49,6 +49,8 @@ def similar_outlets(outlets: DataFrame, most_edits: int = MOST_EDITS) -> DataFra
     name = F.lower(clean_text(F.regexp_replace("outlet_name", f"{WHITESPACE_CLASS}+", " ")))
     known = outlets.where("outlet_id is not null").select("outlet_id", "zone", "territory", name.alias("name")).where("name <> ''")
     known = known.withColumn("digits", F.array_join(F.regexp_extract_all("name", F.lit("[0-9]+"), F.lit(0)), " "))
+    # Cutting names multiplies the rows, which the optimizer doesn't foresee: it would broadcast tables too large for that.
+    known = known.hint("merge")
     key = [*PLACE, "name"]
     names = known.groupBy(*key).agg(F.count("*").alias("n"), F.min("outlet_id").alias("first_id"))
 

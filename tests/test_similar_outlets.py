@@ -33,3 +33,10 @@ def test_every_close_pair_is_found(spark):
     found = similar_outlets(spark.createDataFrame(rows, "outlet_id string, outlet_name string, zone string, territory string"))
     assert {tuple(r) for r in found.collect()} == {(i, n, len(o), min(o)[1], min(o)[0]) for (i, n), o in near.items()}
     assert near
+
+
+def test_names_are_not_broadcast(spark, capsys):
+    outlets = spark.createDataFrame([("1", "Star Store", "N", "t"), ("2", "Star Stores", "N", "t")], "outlet_id string, outlet_name string, zone string, territory string")
+    similar_outlets(outlets).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
