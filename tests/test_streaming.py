@@ -1,7 +1,8 @@
 """Streams over export files arriving in several batches, with a restart, equal the batch reports."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql.types import StructType
 
@@ -145,3 +146,10 @@ def test_streams_that_compact_equal_the_batch_reports(spark, scratch_dir, monkey
     svisits.run_visits_stream(spark, source, out, "*.parquet", schema=lines.schema, max_files_per_trigger=1)
     assert os.path.isdir(os.path.join(out, "visits-snapshots"))
     assert _rows(svisits.current_visits(spark, out)) == _rows(reports.build_visits(spark, data_dir("sf0.001")))
+
+
+def test_tables_by_month_are_written_without_sorting(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    common.write_by(spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int"), path, "k")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert _rows(spark.read.parquet(path).select("k", "v")) == [("a", 1), ("a", 3), ("b", 2)]
