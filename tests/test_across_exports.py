@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from fieldlens.operators import coverage, matching, range_gaps, rfm
-from fieldlens.operators.visits import build_visits, split_overlap
+from fieldlens.operators.visits import build_visits, repeated_orders, split_overlap
 
 D = Decimal
 
@@ -94,3 +96,17 @@ def test_visits_take_further_columns_from_their_first_line(spark):
     lines = spark.createDataFrame([("f", 2, 1, "late"), ("f", 1, 1, "early")], "src_file string, src_row bigint, order_no bigint, beat string")
     lines = lines.selectExpr("*", "1.00 net", "DATE'2026-04-01' period", "DATE'2026-04-02' order_date", *(f"'x' {t}" for t in texts))
     assert [r.beat for r in build_visits(lines, more=("beat",)).collect()] == ["early"]
+
+
+def _order_lines(spark, rows):
+    """Made-up lines of one visit each: file, row, order number, value."""
+    named = [(f, r, o, dt.date(2026, 5, 1), D(net), *[""] * 10) for f, r, o, net in rows]
+    texts = ("zone", "region", "outlet_type", "rep", "rep_level", "reason_category", "reason", "outlet_id", "order_date", "product")
+    return spark.createDataFrame(named, "src_file string, src_row long, order_no long, period date, net decimal(18,2), " + ", ".join(f"{c} string" for c in texts))
+
+
+def test_visits_in_several_versions(spark):
+    lines = _order_lines(spark, [("a", 1, 7, 1), ("b", 1, 7, 2), ("b", 2, 8, 3)])
+    versions = lines.select("order_no", F.col("src_file").alias("upto")).distinct()
+    visits = build_visits(lines.join(versions, "order_no").where("src_file <= upto"), versions=("upto",))
+    assert sorted((r.order_no, r.upto, int(r.net)) for r in visits.collect()) == [(7, "a", 1), (7, "b", 3), (8, "b", 3)]
