@@ -105,6 +105,17 @@ def _order_lines(spark, rows):
     return spark.createDataFrame(named, "src_file string, src_row long, order_no long, period date, net decimal(18,2), " + ", ".join(f"{c} string" for c in texts))
 
 
+def test_repeated_orders_are_found_once_for_all_lines(spark, capsys):
+    lines = _order_lines(spark, [("a", 1, 7, 1), ("b", 1, 7, 2), ("b", 2, 8, 3), ("b", 3, None, 4)])
+    repeated = repeated_orders(lines)
+    assert [tuple(r) for r in repeated.collect()] == [(7, "a")]
+    known = spark.createDataFrame([(7, "a")], repeated.schema)
+    marked = split_overlap(lines, known.hint("broadcast"))
+    assert sorted(r.net for r in marked.where("removed").collect()) == [2]
+    marked.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_visits_in_several_versions(spark):
     lines = _order_lines(spark, [("a", 1, 7, 1), ("b", 1, 7, 2), ("b", 2, 8, 3)])
     versions = lines.select("order_no", F.col("src_file").alias("upto")).distinct()
