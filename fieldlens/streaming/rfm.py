@@ -3,9 +3,9 @@
 1. Exact repeats are merged by a stateful aggregation keyed on every raw cell
    but the lineage, keeping the smallest file order (so the first copy in file
    order wins whatever the arrival order).
-2. Each micro-batch upserts those rows into a change log, then recomputes the
-   activity of only the shops it touched from the current de-duplicated lines
-   and upserts that into the shop log.
+2. Each micro-batch upserts those rows into a change log, then sums up the
+   current de-duplicated lines per shop and upserts the shops it touched into
+   the shop log.
 3. Readers score the shops against the latest valid date over all shops, so
    segments move as the as-of date moves.
 
@@ -62,6 +62,14 @@ def _flat_activity(lines: DataFrame) -> DataFrame:
     )
 
 
+def touched_shops(lines: DataFrame, touched: DataFrame) -> DataFrame:
+    """The activity of the shops in ``touched``.
+
+    Lines are summed up before shops are picked, as the lines of one shop may be too many for a task.
+    """
+    return _flat_activity(lines).join(touched, "shop", "left_semi")
+
+
 def start_rfm_stream(
     spark: SparkSession,
     source_dir: str,
@@ -86,8 +94,7 @@ def start_rfm_stream(
         current = lines_log.latest(DATA_COLUMNS, upto=batch_id)
         # Clean the current rows as in batch; they are unique already.
         cleaned = clean_sku_lines(current)
-        shops = _flat_activity(cleaned.join(touched, "shop", "left_semi"))
-        shops_log.write(shops, batch_id)
+        shops_log.write(touched_shops(cleaned, touched), batch_id)
         lines_log.compact_at_times(DATA_COLUMNS, batch_id)
         shops_log.compact_at_times(["shop"], batch_id)
 

@@ -148,6 +148,19 @@ def test_streams_that_compact_equal_the_batch_reports(spark, scratch_dir, monkey
     assert _rows(svisits.current_visits(spark, out)) == _rows(reports.build_visits(spark, data_dir("sf0.001")))
 
 
+def test_lines_are_summed_up_before_shops_are_picked(spark, capsys):
+    """One made-up shop; its lines must not meet in one task."""
+    lines = spark.createDataFrame(
+        [("a", 1, 7, date(2026, 5, 1), "Ana", "D", "B", "Shop", "P", 1.0, Decimal(2))],
+        "src_file string, src_row long, visit_id long, date date, rep string, distributor string, beat string, shop string, product string, units double, net decimal(18,2)",
+    )
+    shops = srfm.touched_shops(lines, lines.select("shop").hint("merge"))
+    shops.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("Expand")
+    assert [(r.shop, r.visits, r.net) for r in shops.collect()] == [("Shop", 1, Decimal(2))]
+
+
 def test_tables_by_month_are_written_without_sorting(spark, scratch_dir):
     path = os.path.join(scratch_dir, "table")
     common.write_by(spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int"), path, "k")
