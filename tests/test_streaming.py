@@ -148,6 +148,18 @@ def test_streams_that_compact_equal_the_batch_reports(spark, scratch_dir, monkey
     assert _rows(svisits.current_visits(spark, out)) == _rows(reports.build_visits(spark, data_dir("sf0.001")))
 
 
+def test_a_batch_is_bounded_in_size(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "MAX_BATCH_BYTES", 1)
+    source, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "order_lines.parquet"))
+    lines.repartition(2).write.parquet(source)
+    svisits.run_visits_stream(spark, source, out, "*.parquet", schema=lines.schema)
+    assert os.path.isdir(os.path.join(out, "visits", "batch_id=1"))
+    assert _rows(svisits.current_visits(spark, out)) == _rows(reports.build_visits(spark, data_dir("sf0.001")))
+    e = Exports(spark, data_dir("sf0.001"))
+    assert _rows(svisits.current_trend(spark, out, e.scoped_productivity, e.periods)) == _rows(reports.monthly_trend(spark, e.root))
+
+
 def test_lines_are_summed_up_before_shops_are_picked(spark, capsys):
     """One made-up shop; its lines must not meet in one task."""
     lines = spark.createDataFrame(
