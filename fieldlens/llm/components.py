@@ -18,7 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     (a minimum, combined before the shuffle, so a node with very many links is no burden) and then
     asks that node what it knows, which doubles the reach per pass. Passes end when none learns more.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a is not null and b is not null and a <> b")
+    # Both directions come from one reading of the links, which may come out otherwise the next time.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.where("a is not null and b is not null and a <> b").select(F.inline(ways))
     edges = checkpointed(both.distinct())
     known = checkpointed(edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
     while True:

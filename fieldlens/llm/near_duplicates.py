@@ -147,7 +147,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         if held:
             yield from out(*(np.concatenate(x) for x in zip(*held)))
 
-    met = signatures(prints).repartition("key").sortWithinPartitions("key")
+    # Sorted by both, so that a task that is run again finds the same links.
+    met = signatures(prints).repartition("key").sortWithinPartitions("key", "fp")
     return met.mapInArrow(link, "a bigint, b bigint")
 
 

@@ -143,6 +143,15 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in rows} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_components_when_links_turn_round_between_readings(spark):
+    """Rows of a shuffle may come in another order each time they are read, and links with them."""
+    turned = F.udf(lambda i: os.urandom(1)[0] < 128, "boolean").asNondeterministic()
+    pairs = spark.range(200).select("id", turned("id").alias("turn"))
+    links = pairs.selectExpr("IF(turn, 2 * id, 2 * id + 1) AS a", "IF(turn, 2 * id + 1, 2 * id) AS b")
+    rows = connected_components(links).collect()
+    assert {r.node: r.component for r in rows} == {i: i - i % 2 for i in range(400)}
+
+
 def test_shards_are_gapless_and_near_equal(docs, none, spark):
     rows = sharding.shard_by_bytes(docs, shards=4).collect()
     assert len(rows) == docs.count()
