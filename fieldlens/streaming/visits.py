@@ -82,7 +82,7 @@ def start_visits_stream(
     prefer_rocksdb_state(spark)
     visits_log, deltas_log = visits_logs(spark, out_dir)
     raw = file_stream(spark, source_dir, schema or raw_order_line_schema(spark), file_glob, max_files_per_trigger)
-    visits = build_visits(scope_periods(clean_order_lines(raw), periods))
+    visits = build_visits(scope_periods(clean_order_lines(raw), periods), whole=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         visits_log.write(batch, batch_id)

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql.types import StructType
 
-from fieldlens.operators.visits import export_overlap
+from fieldlens.operators.visits import build_visits, export_overlap
 from fieldlens.plans import reports
 from fieldlens.plans.exports import Exports
 from fieldlens.streaming import common
@@ -178,3 +178,20 @@ def test_tables_by_month_are_written_without_sorting(spark, scratch_dir):
     common.write_by(spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int"), path, "k")
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
     assert _rows(spark.read.parquet(path).select("k", "v")) == [("a", 1), ("a", 3), ("b", 2)]
+
+
+def test_tasks_of_a_batch_are_bounded_in_size(spark, scratch_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.unset(key)
+    common.file_stream(spark, scratch_dir, svisits.VISIT_SCHEMA, "*.parquet", None)
+    assert spark.conf.get(key) == str(common.TASK_BYTES)
+    spark.conf.set(key, "1m")
+    common.file_stream(spark, scratch_dir, svisits.VISIT_SCHEMA, "*.parquet", None)
+    assert spark.conf.get(key) == "1m"
+    spark.conf.unset(key)
+
+
+def test_first_lines_taken_whole_are_the_same(spark):
+    e = Exports(spark, data_dir("odd"))
+    whole = build_visits(e.scoped_lines, whole=True)
+    assert e.visits.exceptAll(whole).isEmpty() and whole.exceptAll(e.visits).isEmpty()
